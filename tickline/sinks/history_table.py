@@ -1,0 +1,270 @@
+"""The minute-history table on plain Parquet, with whole-snapshot commits.
+
+Layout under the table root::
+
+    data/<write id>/trade_month=YYYY-MM-01/sym_bucket=N/part-*.parquet
+    _snapshots/00000000000000000001.json, ...
+
+``trade_month`` is the first day of the UTC month of ``tdate`` and
+``sym_bucket`` a hash bucket of the symbol. A split refresh touches all dates
+of a few symbols, so the symbol bucket keeps it to 1/N of the table instead of
+every month; the month keeps date-range reads pruned.
+
+Every write goes to a new folder; a commit then writes the next numbered
+snapshot, the list of partition folders that make up the table. Creating that
+file fails if it already exists, so two writers cannot both commit, and a
+reader that picks a snapshot sees exactly one version of the table, never a
+mix of old and new folders. Superseded folders are left in place for readers
+of older snapshots; nothing here deletes data. An existing Parquet folder can
+be registered as an unpartitioned entry without copying; the next rewrite of
+the partitions it may hold lays it out.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickline.functions import columns as C
+from tickline.functions import schemas as S
+
+DEFAULT_BUCKETS = 16
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Target bytes of one (month, bucket) partition and the months a table is assumed to span
+# when choosing the bucket count for existing data.
+PARTITION_BYTES = 256 * 1024 * 1024
+ASSUMED_MONTHS = 36
+MAX_BUCKETS = 1024
+
+
+class ConcurrentCommitError(RuntimeError):
+    """Another writer committed first; rerun the job against the new snapshot."""
+
+
+class HistoryTable:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+        """Opens (or starts) the table at ``root``.
+
+        The bucket count is fixed when the first snapshot is committed and
+        read back from the snapshots afterwards; ``buckets`` only applies to
+        a new table (default: chosen from the size of the first data).
+        """
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stored = self._snapshot(self.version()).get("buckets") if self.version() else None
+        self.buckets = stored or buckets
+
+    def _bytes(self, path: str) -> int:
+        return int(self._fs.getContentSummary(self._path(path)).getLength())
+
+    def suggest_buckets(self, total_bytes: int) -> int:
+        """Buckets so that a month of data splits into partitions of about ``PARTITION_BYTES``."""
+        per_month = total_bytes / ASSUMED_MONTHS
+        return int(max(1, min(MAX_BUCKETS, -(-per_month // PARTITION_BYTES))))
+
+    # Snapshots
+
+    def _snapshot_dir(self) -> str:
+        return f"{self.root}/_snapshots"
+
+    def version(self) -> int:
+        d = self._path(self._snapshot_dir())
+        if not self._fs.exists(d):
+            return 0
+        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
+        versions = [int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit()]
+        return max(versions, default=0)
+
+    def _snapshot(self, version: int) -> dict:
+        if version == 0:
+            return {"entries": []}
+        stream = self._fs.open(self._path(f"{self._snapshot_dir()}/{version:020d}.json"))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def entries(self, version: int | None = None) -> list[dict]:
+        return self._snapshot(self.version() if version is None else version)["entries"]
+
+    def _commit(self, entries: list[dict], base_version: int, operation: str) -> int:
+        if self.version() != base_version:
+            raise ConcurrentCommitError(f"table moved past version {base_version}")
+        v = base_version + 1
+        if self.buckets is None:
+            self.buckets = DEFAULT_BUCKETS
+        body = json.dumps(
+            {
+                "version": v,
+                "operation": operation,
+                "committed_at": time.time(),
+                "buckets": self.buckets,
+                "entries": entries,
+            }
+        ).encode("utf-8")
+        target = self._path(f"{self._snapshot_dir()}/{v:020d}.json")
+        try:
+            out = self._fs.create(target, False)
+        except Exception as exc:
+            raise ConcurrentCommitError(f"version {v} was committed by another writer") from exc
+        try:
+            out.write(bytearray(body))
+        finally:
+            out.close()
+        return v
+
+    # Reading
+
+    def read(self, buckets: set[int] | None = None, months: set[str] | None = None, version: int | None = None) -> DataFrame:
+        """The table's rows (15 history columns), optionally pruned to partitions."""
+        chosen = [e for e in self.entries(version) if _matches(e, buckets, months)]
+        return self._read_paths([e["path"] for e in chosen])
+
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], S.HISTORY_SCHEMA)
+        return self.spark.read.schema(S.HISTORY_SCHEMA).parquet(*sorted(set(paths))).select(*S.HISTORY_NAMES)
+
+    # Writing
+
+    def _layout(self, rows: DataFrame) -> DataFrame:
+        if self.buckets is None:
+            self.buckets = DEFAULT_BUCKETS
+        return rows.select(
+            *S.HISTORY_NAMES,
+            C.month_start("tdate").alias("trade_month"),
+            C.sym_bucket("symbol", self.buckets).alias("sym_bucket"),
+        )
+
+    def write_rows(self, rows: DataFrame) -> tuple[str, list[dict]]:
+        """Writes rows to a new folder in the table layout; returns the folder and its entries.
+
+        The rebalance hint lets adaptive execution split a partition that holds
+        a hot symbol into several tasks and files, and merge small ones.
+        """
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        laid = self._layout(rows).hint("rebalance", "trade_month", "sym_bucket")
+        (
+            laid.sortWithinPartitions("trade_month", "sym_bucket", "symbol", "time_end")
+            .write.partitionBy("trade_month", "sym_bucket")
+            .option("compression", "zstd")
+            .parquet(folder)
+        )
+        return folder, self._list_partitions(folder)
+
+    def _list_partitions(self, folder: str) -> list[dict]:
+        statuses = self._fs.globStatus(self._path(f"{folder}/trade_month=*/sym_bucket=*")) or []
+        out = []
+        for st in statuses:
+            p = st.getPath()
+            bucket = p.getName().split("=", 1)[1]
+            month = p.getParent().getName().split("=", 1)[1]
+            out.append(
+                {
+                    "month": None if month == NULL_PARTITION else month,
+                    "bucket": None if bucket == NULL_PARTITION else int(bucket),
+                    "path": p.toString(),
+                }
+            )
+        return out
+
+    def register_folder(self, path: str) -> int:
+        """Adds an existing Parquet folder or file with the 15 columns, without copying it."""
+        base = self.version()
+        if self.buckets is None:
+            self.buckets = self.suggest_buckets(self._bytes(path))
+        entry = {"month": None, "bucket": None, "path": path, "unpartitioned": True}
+        return self._commit(self.entries(base) + [entry], base, "register")
+
+    def append(self, rows: DataFrame) -> tuple[str, list[dict]]:
+        """Appends rows; existing rows are kept and nothing is deduplicated."""
+        base = self.version()
+        folder, new = self.write_rows(rows)
+        self._commit(self.entries(base) + new, base, "append")
+        return folder, new
+
+    def overwrite(self, rows: DataFrame) -> tuple[str, list[dict]]:
+        """Replaces the whole table with ``rows``; earlier rows are no longer part of it."""
+        base = self.version()
+        folder, new = self.write_rows(rows)
+        self._commit(new, base, "overwrite")
+        return folder, new
+
+    def buckets_of(self, symbols: list[str]) -> set[int]:
+        if not symbols:
+            return set()
+        df = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+        return {r[0] for r in df.select(C.sym_bucket("symbol", self.buckets)).distinct().collect()}
+
+    def replace_symbols(self, fresh: DataFrame, symbols: list[str]) -> tuple[str, list[dict]]:
+        """Replaces every row of ``symbols`` with ``fresh``, in the partitions they can occupy.
+
+        Only partitions of the symbols' hash buckets (and unpartitioned
+        entries) are read and rewritten: survivors of other symbols plus the
+        fresh rows. A partition left empty simply has no entry in the new
+        snapshot, so stale rows cannot survive there. The rewritten partitions
+        come out sorted and compressed, so the refresh compacts them too.
+        """
+        base = self.version()
+        current = self.entries(base)
+        buckets = self.buckets_of(symbols)
+        touched = [e for e in current if e.get("bucket") is None or e["bucket"] in buckets]
+        keep = [e for e in current if e not in touched]
+        survivors = self._read_paths([e["path"] for e in touched]).where(
+            ~F.coalesce(F.col("symbol").isin(symbols), F.lit(False))
+        )
+        folder, new = self.write_rows(survivors.unionByName(fresh.select(*S.HISTORY_NAMES)))
+        self._commit(keep + new, base, "replace_symbols")
+        return folder, new
+
+    def compact(self, partitions: set[tuple[str | None, int | None]] | None = None) -> int:
+        """Rewrites partitions held in more than one folder (or unpartitioned) into one each.
+
+        ``partitions`` limits the rewrite to the given (month, bucket) pairs.
+        The multiset of rows is unchanged. Returns the number of folders merged.
+        """
+        base = self.version()
+        current = self.entries(base)
+        groups: dict[tuple, list[dict]] = {}
+        for e in current:
+            groups.setdefault((e.get("month"), e.get("bucket")), []).append(e)
+        unpart = groups.get((None, None), [])
+        chosen = []
+        for key, es in groups.items():
+            if partitions is not None and key not in partitions and key != (None, None):
+                continue
+            if len(es) > 1 or key == (None, None) or any(e.get("unpartitioned") for e in es):
+                chosen.extend(es)
+        if not chosen:
+            return 0
+        if unpart:
+            # Unpartitioned entries may hold rows of any partition: rewrite all with them.
+            chosen = current
+        keep = [e for e in current if e not in chosen]
+        _, new = self.write_rows(self._read_paths([e["path"] for e in chosen]))
+        self._commit(keep + new, base, "compact")
+        return len(chosen)
+
+
+def _matches(entry: dict, buckets: set[int] | None, months: set[str] | None) -> bool:
+    if entry.get("bucket") is None:
+        return True
+    if buckets is not None and entry["bucket"] not in buckets:
+        return False
+    if months is not None and entry.get("month") not in months:
+        return False
+    return True
+
+
+def read_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows written to one folder by ``write_rows`` (for example, the rows a load appended)."""
+    return spark.read.parquet(folder).select(*S.HISTORY_NAMES)
