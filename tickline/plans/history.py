@@ -354,3 +354,113 @@ def backfill_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("state", F.lit("MISSING")).alias("state"),
         F.greatest(F.coalesce("bars", F.lit(0)), F.lit(0)).cast("long").alias("bars"),
     )
+
+
+# Reference SQL (DuckDB) over the landed tables as views.
+
+HISTORY_COLUMNS_SQL = (
+    "symbol, tick_volume, total_volume, opening_price, tick_vwap, tick_open, tick_close, tick_high, "
+    "tick_low, vwap, avg_trade_size, time_beg, time_end, tdate, save_date"
+)
+
+LATEST_PAGES_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, slice_from, slice_to ORDER BY fetched_at DESC, page_id DESC) AS rn,
+         count(*) OVER (PARTITION BY ticker, slice_from, slice_to) AS pages
+  FROM bar_pages) WHERE rn = 1
+"""
+
+
+def normalize_history_sql(tdate: str = "date_trunc('second', epoch_ms(b.t))") -> str:
+    return f"""
+WITH p AS ({LATEST_PAGES_SQL}),
+e AS (SELECT ticker, unnest(results) AS b FROM p WHERE status = 'OK')
+SELECT ticker AS symbol, trunc(b.v)::BIGINT AS tick_volume, NULL::BIGINT AS total_volume,
+       b.op AS opening_price, b.vw AS tick_vwap, b.o AS tick_open, b.c AS tick_close, b.h AS tick_high,
+       b.l AS tick_low, NULL::DOUBLE AS vwap, NULL::BIGINT AS avg_trade_size, NULL::BIGINT AS time_beg,
+       b.t AS time_end, {tdate} AS tdate, TIMESTAMP '2024-03-16 00:00:00' AS save_date
+FROM e WHERE b.v IS NOT NULL AND b.t IS NOT NULL
+"""
+
+
+NORMALIZE_HISTORY_SQL = normalize_history_sql()
+NORMALIZE_HISTORY_AUTO_EPOCH_SQL = normalize_history_sql(
+    "timezone('UTC', CASE length(CAST(b.t AS VARCHAR)) WHEN 13 THEN to_timestamp(b.t // 1000) "
+    "WHEN 19 THEN to_timestamp(b.t // 1000000000) END)"
+)
+
+DEDUPE_HISTORY_SQL = f"SELECT DISTINCT {HISTORY_COLUMNS_SQL} FROM minute_history"
+
+COMPACT_HISTORY_SQL = f"SELECT {HISTORY_COLUMNS_SQL} FROM minute_history"
+
+HISTORY_DUPLICATES_SQL = f"""
+WITH c AS (SELECT {HISTORY_COLUMNS_SQL}, count(*) AS copies FROM minute_history GROUP BY ALL),
+m AS (SELECT symbol, time_end, sum(copies) AS stored, count(*) AS distinct_rows FROM c GROUP BY 1, 2)
+SELECT symbol, sum(stored)::BIGINT AS stored_rows, sum(distinct_rows)::BIGINT AS distinct_rows,
+       (sum(stored) - sum(distinct_rows))::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE distinct_rows >= 2) AS conflicting_bars
+FROM m GROUP BY 1
+"""
+
+HISTORY_COVERAGE_SQL = """
+SELECT symbol, timezone('UTC', min(tdate)) AS first_bar, timezone('UTC', max(tdate)) AS last_bar,
+       count(DISTINCT time_end) AS bars,
+       count(DISTINCT CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_end))) AS DATE)) AS session_days,
+       timezone('UTC', max(save_date)) AS last_save
+FROM minute_history GROUP BY 1
+"""
+
+HISTORY_BAR_SANITY_SQL = """
+WITH r AS (
+  SELECT symbol, time_end, save_date, 'high_below_body' AS rule FROM minute_history WHERE tick_high < greatest(tick_open, tick_close)
+  UNION ALL SELECT symbol, time_end, save_date, 'low_above_body' FROM minute_history WHERE tick_low > least(tick_open, tick_close)
+  UNION ALL SELECT symbol, time_end, save_date, 'non_positive_price' FROM minute_history
+            WHERE tick_open <= 0 OR tick_close <= 0 OR tick_high <= 0 OR tick_low <= 0
+  UNION ALL SELECT symbol, time_end, save_date, 'negative_volume' FROM minute_history WHERE tick_volume < 0
+  UNION ALL SELECT symbol, time_end, save_date, 'vwap_outside_range' FROM minute_history
+            WHERE tick_vwap < tick_low OR tick_vwap > tick_high
+  UNION ALL SELECT symbol, time_end, save_date, 'tdate_mismatch' FROM minute_history
+            WHERE timezone('UTC', tdate) <> date_trunc('second', epoch_ms(time_end)))
+SELECT symbol, time_end, timezone('UTC', save_date) AS save_date, rule FROM r
+"""
+
+DAILY_BARS_FROM_HISTORY_SQL = f"""
+WITH d AS (SELECT DISTINCT {HISTORY_COLUMNS_SQL} FROM minute_history)
+SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_end))) AS DATE) AS session_date,
+       arg_min(tick_open, (time_end, tick_open)) AS open, max(tick_high) AS high, min(tick_low) AS low,
+       arg_max(tick_close, (time_end, tick_close)) AS close, sum(tick_volume)::BIGINT AS volume, count(*) AS bars
+FROM d GROUP BY 1, 2
+"""
+
+LOAD_AUDIT_SQL = """
+SELECT run, target, count(*) AS requests, count(error) AS failed, count(*) - count(error) AS succeeded,
+       count(DISTINCT ticker) AS tickers, max(seq) AS last_seq, avg(fetch_s) AS mean_fetch_s,
+       avg(write_s) AS mean_write_s, sum(fetch_s) + coalesce(sum(write_s), 0) AS total_s
+FROM load_log GROUP BY 1, 2
+"""
+
+RUNNING_LOAD_TIME_SQL = """
+SELECT run, seq, ticker, fetch_s + coalesce(write_s, 0) AS secs,
+       avg(fetch_s + coalesce(write_s, 0)) OVER (PARTITION BY run ORDER BY seq
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean_s
+FROM load_log WHERE error IS NULL
+"""
+
+ACTIVE_UNIVERSE_SQL = """
+WITH l AS (SELECT DISTINCT replace(symbol, ' ', '.') AS ticker FROM symbol_master
+           WHERE test_flag = 'N' AND listing_mkt IS DISTINCT FROM 'U' AND symbol IS NOT NULL),
+r AS (SELECT json_extract(try_cast(body AS JSON), '$.results') AS res FROM detail_responses
+      WHERE json_type(try_cast(body AS JSON)) = 'OBJECT'),
+ok AS (SELECT res->>'ticker' AS ticker, res->'active' AS active FROM r
+       WHERE json_type(res) = 'OBJECT' AND res->>'ticker' IS NOT NULL)
+SELECT DISTINCT ok.ticker FROM ok JOIN l USING (ticker) WHERE try_cast(ok.active AS BOOLEAN)
+"""
+
+_SLICE_VALUES = ", ".join(
+    f"({k}, DATE '{f}', DATE '{t}')" for k, f, t in H.plan_slices(P.BACKFILL_START, P.BACKFILL_END, P.BACKFILL_SLICES)
+)
+PLAN_BACKFILL_SQL = f"""
+WITH u AS ({ACTIVE_UNIVERSE_SQL}),
+s AS (SELECT * FROM (VALUES {_SLICE_VALUES}) v(slice_no, slice_from, slice_to))
+SELECT u.ticker, s.slice_no::INTEGER AS slice_no, s.slice_from, s.slice_to FROM u, s
+"""
