@@ -38,36 +38,47 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     return pages.join(latest_ids.select("page_id", "pages"), "page_id", "inner")
 
 
-def normalize_history(pages: DataFrame, save_date=None, epoch: str = "ms") -> DataFrame:
-    """One history row per bar of each slice's latest OK page, unadjusted.
+def normalize_history(pages: DataFrame, save_date=None, epoch: str = "ms", factors: DataFrame | None = None) -> DataFrame:
+    """One history row per bar of each slice's latest OK page.
 
     Bars without ``v`` or ``t`` are rejected. ``epoch='auto'`` reads ``t`` by
     its digit count (milliseconds or nanoseconds) for ``tdate``; ``time_end``
-    keeps the raw value either way.
+    keeps the raw value either way. With ``factors`` (see
+    ``splits.split_factors``) the bars are split-adjusted by the New York
+    session date of ``t``: prices times the factor, and the raw volume divided
+    by it as an exact quotient before truncation.
     """
     ok = latest_pages(pages).where(F.col("status") == "OK")
     bars = ok.select(F.col("ticker"), F.explode("results").alias("b")).where(
         F.col("b.v").isNotNull() & F.col("b.t").isNotNull()
     )
+    if factors is not None:
+        from tickline.operators.splits import attach_factor
+
+        bars = attach_factor(bars.withColumn("_d", C.session_date_ms("b.t")), factors, "_d", "ticker")
     tdate = C.epoch_auto_to_ts("b.t") if epoch == "auto" else C.epoch_ms_to_ts("b.t")
-    return bars.select(*history_columns(bars, tdate, _ts(save_date)))
+    return bars.select(*history_columns(bars, tdate, _ts(save_date), factors is not None))
 
 
-def history_columns(bars: DataFrame, tdate: Column, save_date: Column) -> list[Column]:
+def history_columns(bars: DataFrame, tdate: Column, save_date: Column, adjusted: bool = False) -> list[Column]:
     def b(key: str) -> Column:
         return F.col(f"b.{key}")
 
+    def price(key: str) -> Column:
+        return b(key) * F.col("factor") if adjusted else b(key)
+
+    volume = b("v") * F.col("den") / F.col("num") if adjusted else b("v")
     none_long = F.lit(None).cast("long")
     return [
         F.col("ticker").alias("symbol"),
-        C.truncate_to_long(b("v")).alias("tick_volume"),
+        C.truncate_to_long(volume).alias("tick_volume"),
         none_long.alias("total_volume"),
-        b("op").alias("opening_price"),
-        b("vw").alias("tick_vwap"),
-        b("o").alias("tick_open"),
-        b("c").alias("tick_close"),
-        b("h").alias("tick_high"),
-        b("l").alias("tick_low"),
+        price("op").alias("opening_price"),
+        price("vw").alias("tick_vwap"),
+        price("o").alias("tick_open"),
+        price("c").alias("tick_close"),
+        price("h").alias("tick_high"),
+        price("l").alias("tick_low"),
         F.lit(None).cast("double").alias("vwap"),
         none_long.alias("avg_trade_size"),
         none_long.alias("time_beg"),

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tickline.functions import columns as C
 from tickline.operators.common import broadcast_if_small
 
-PRICE_COLUMNS = ["opening_price", "tick_vwap", "tick_open", "tick_close", "tick_high", "tick_low"]
-
-
 def _date_ok():
     return C.parse_split_date("execution_date").isNotNull()
 
@@ -121,24 +118,6 @@ def attach_factor(bars: DataFrame, factors: DataFrame, date_col: str, symbol_col
     )
 
 
-def adjust_history(history_rows: DataFrame, factors: DataFrame) -> DataFrame:
-    """Split-adjusts unadjusted history rows as of the factors' date.
-
-    Prices are multiplied by the factor; the volume is divided by it as the
-    exact quotient ``v * den / num`` before truncation toward zero. A bar on
-    an execution date is not adjusted for that split.
-    """
-    cols = history_rows.columns
-    withf = attach_factor(history_rows.withColumn("_d", C.session_date_ms("time_end")), factors, "_d")
-    out = {c: F.col(c) for c in cols}
-    for c in PRICE_COLUMNS:
-        out[c] = (F.col(c) * F.col("factor")).alias(c)
-    out["tick_volume"] = C.truncate_to_long(
-        F.col("tick_volume").cast("double") * F.col("den") / F.col("num")
-    ).alias("tick_volume")
-    return withf.select(*[out[c].alias(c) for c in cols])
-
-
 def adjust_daily_bars(day_bars: DataFrame, factors: DataFrame) -> DataFrame:
     """Daily trade bars restated for splits: prices times factor, volume over factor."""
     withf = attach_factor(day_bars, factors, "session_date")

@@ -46,9 +46,8 @@ def fresh_history(spark: SparkSession, data_dir: str, as_of, save_date, tickers:
     """Split-adjusted history rows from the landed pages of the active universe (or ``tickers``)."""
     use_utc(spark)
     wanted = universe(spark, data_dir) if tickers is None else tickers
-    rows = H.normalize_history(pages_for(spark, data_dir, wanted), save_date)
     factors = SP.split_factors(read_table(spark, data_dir, "split_events"), as_of)
-    return SP.adjust_history(rows, factors)
+    return H.normalize_history(pages_for(spark, data_dir, wanted), save_date, factors=factors)
 
 
 def open_table(spark: SparkSession, data_dir: str, out: str) -> HistoryTable:
@@ -239,9 +238,8 @@ def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = open_table(spark, data_dir, out)
     pages = pages_for(spark, data_dir, todo.select("ticker"))
     pages = pages.join(todo.select("ticker", "slice_from", "slice_to"), ["ticker", "slice_from", "slice_to"], "left_semi")
-    rows = SP.adjust_history(
-        H.normalize_history(pages, P.SAVE_DATE),
-        SP.split_factors(read_table(spark, data_dir, "split_events"), P.AS_OF),
+    rows = H.normalize_history(
+        pages, P.SAVE_DATE, factors=SP.split_factors(read_table(spark, data_dir, "split_events"), P.AS_OF)
     )
     landed = latest_requests(pages).select(
         "ticker",
