@@ -462,3 +462,25 @@ WITH u AS ({ACTIVE_UNIVERSE_SQL}),
 s AS (SELECT * FROM (VALUES {_SLICE_VALUES}) v(slice_no, slice_from, slice_to))
 SELECT u.ticker, s.slice_no::INTEGER AS slice_no, s.slice_from, s.slice_to FROM u, s
 """
+
+BACKFILL_COVERAGE_SQL = f"""
+WITH u AS ({ACTIVE_UNIVERSE_SQL}),
+s AS (SELECT DISTINCT slice_from, slice_to FROM bar_pages),
+p AS ({LATEST_PAGES_SQL})
+SELECT u.ticker, s.slice_from, s.slice_to, coalesce(p.pages, 0)::BIGINT AS pages,
+       CASE WHEN p.page_id IS NULL THEN 'MISSING' WHEN p.status = 'ERROR' THEN 'ERROR'
+            WHEN p.results IS NULL OR len(p.results) = 0 THEN 'EMPTY' ELSE 'OK' END AS state,
+       CASE WHEN p.status = 'OK' THEN coalesce(len(p.results), 0) ELSE 0 END::BIGINT AS bars
+FROM u CROSS JOIN s LEFT JOIN p ON p.ticker = u.ticker AND p.slice_from = s.slice_from AND p.slice_to = s.slice_to
+"""
+
+RESUME_BACKFILL_SQL = f"""
+WITH u AS ({ACTIVE_UNIVERSE_SQL}),
+l AS (SELECT * FROM load_log WHERE target = '{P.HISTORY_TARGET}'),
+s AS (SELECT DISTINCT start_date AS slice_from, end_date AS slice_to FROM l),
+a AS (SELECT ticker, start_date, end_date, count(*) FILTER (WHERE error IS NULL) AS ok, count(*) AS n
+      FROM l GROUP BY 1, 2, 3)
+SELECT u.ticker, s.slice_from, s.slice_to, coalesce(a.n, 0)::BIGINT AS attempts
+FROM u CROSS JOIN s LEFT JOIN a ON a.ticker = u.ticker AND a.start_date = s.slice_from AND a.end_date = s.slice_to
+WHERE coalesce(a.ok, 0) = 0
+"""

@@ -106,3 +106,47 @@ def stale_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     active = universe(spark, data_dir)
     seen = traded.unionByName(stocks).distinct()
     return active.join(seen, active["ticker"] == seen["symbol"], "left_anti")
+
+
+# Reference SQL (DuckDB) over the landed tables as views.
+
+FILTER_LISTINGS_SQL = """
+SELECT line_no, symbol, replace(symbol, ' ', '.') AS ticker, issue_name, listing_mkt FROM symbol_master
+WHERE test_flag = 'N' AND listing_mkt IS DISTINCT FROM 'U' AND symbol IS NOT NULL
+"""
+
+DUPLICATE_LISTINGS_SQL = f"""
+SELECT ticker, count(*) AS lines, min(line_no) AS first_line_no, count(DISTINCT issue_name) AS issue_names
+FROM ({FILTER_LISTINGS_SQL}) GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DETAIL_FLAGS_SQL = """
+SELECT symbol, json_type(try_cast(body AS JSON)) = 'OBJECT' AS is_object,
+       try_cast(body AS JSON)->>'status' AS status, try_cast(body AS JSON)->'results' AS res
+FROM detail_responses
+"""
+
+OK_RESULTS_SQL = f"""
+SELECT res FROM ({DETAIL_FLAGS_SQL})
+WHERE is_object AND json_type(res) = 'OBJECT' AND (res->>'ticker') IS NOT NULL
+"""
+
+MISSING_DETAILS_SQL = f"""
+WITH f AS ({DETAIL_FLAGS_SQL}),
+l AS (SELECT DISTINCT ticker FROM ({FILTER_LISTINGS_SQL})),
+ok AS (SELECT DISTINCT res->>'ticker' AS ticker FROM ({OK_RESULTS_SQL}))
+SELECT l.ticker,
+       (SELECT count(*) FROM f WHERE f.symbol = l.ticker) AS requests,
+       (SELECT count(*) FROM f WHERE f.symbol = l.ticker AND coalesce(f.is_object, false) AND f.status = 'NOT_FOUND') AS not_found,
+       (SELECT count(*) FROM f WHERE f.symbol = l.ticker AND NOT coalesce(f.is_object, false)) AS unreadable
+FROM l WHERE l.ticker NOT IN (SELECT ticker FROM ok)
+"""
+
+DETAIL_KEY_PROFILE_SQL = f"""
+WITH r AS ({OK_RESULTS_SQL}),
+top AS (SELECT k AS key_path, res->k AS v FROM (SELECT res, unnest(json_keys(res)) AS k FROM r)),
+child AS (SELECT key_path || '.' || c AS key_path, v->c AS v FROM (SELECT key_path, v, unnest(json_keys(v)) AS c
+          FROM top WHERE json_type(v) = 'OBJECT'))
+SELECT key_path, count(*) AS responses, count(*) FILTER (WHERE json_type(v) <> 'NULL') AS non_null
+FROM (SELECT * FROM top UNION ALL SELECT * FROM child) GROUP BY 1
+"""
