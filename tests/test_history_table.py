@@ -1,0 +1,72 @@
+"""Snapshot commits of the history table: append, overwrite, symbol replace, compaction."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+
+from tickline.functions import schemas as S
+from tickline.sinks.history_table import ConcurrentCommitError, HistoryTable
+
+
+def row(symbol, t_ms, close, save=dt.datetime(2024, 3, 1)):
+    tdate = dt.datetime.fromtimestamp(t_ms // 1000, tz=dt.timezone.utc).replace(tzinfo=None)
+    return (symbol, 1, None, None, None, close, close, close, close, None, None, None, t_ms, tdate, save)
+
+
+JAN = 1704205800000  # 2024-01-02 14:30 UTC
+FEB = 1706884200000  # 2024-02-02 14:30 UTC
+
+
+def make(spark, rows):
+    return spark.createDataFrame(rows, S.HISTORY_SCHEMA)
+
+
+def multiset(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_append_overwrite_and_compact(spark, tmp_path):
+    t = HistoryTable(spark, str(tmp_path / "h"), buckets=4)
+    first = [row("AA", JAN, 1.0), row("BB", FEB, 2.0)]
+    t.append(make(spark, first))
+    t.append(make(spark, first))
+    assert len(multiset(t.read())) == 4
+    before = multiset(t.read())
+    merged = t.compact()
+    assert merged > 0 and multiset(t.read()) == before
+    assert all(e["path"] for e in t.entries())
+    t.overwrite(make(spark, [row("CC", JAN, 3.0)]))
+    assert [r.symbol for r in t.read().collect()] == ["CC"]
+
+
+def test_replace_symbols_empties_old_partitions(spark, tmp_path):
+    t = HistoryTable(spark, str(tmp_path / "h"), buckets=4)
+    t.append(make(spark, [row("AA", JAN, 1.0), row("AA", FEB, 1.5), row("BB", JAN, 2.0), row("BB", JAN, 2.0)]))
+    fresh = make(spark, [row("AA", FEB, 9.0)])
+    t.replace_symbols(fresh, ["AA"])
+    t.replace_symbols(fresh, ["AA"])
+    got = multiset(t.read())
+    assert [r for r in got if r[0] == "AA"] == [tuple(row("AA", FEB, 9.0))]
+    assert [r for r in got if r[0] == "BB"] == [tuple(row("BB", JAN, 2.0))] * 2
+
+
+def test_registered_folder_is_not_copied_until_rewritten(spark, tmp_path):
+    src = str(tmp_path / "src")
+    make(spark, [row("AA", JAN, 1.0), row("AA", JAN, 1.0)]).write.parquet(src)
+    t = HistoryTable(spark, str(tmp_path / "h"))
+    t.register_folder(src)
+    assert t.entries()[0]["path"] == src
+    t.compact()
+    assert len(t.read().collect()) == 2 and all(e["path"] != src for e in t.entries())
+
+
+def test_one_writer_commits(spark, tmp_path):
+    a = HistoryTable(spark, str(tmp_path / "h"), buckets=2)
+    a.append(make(spark, [row("AA", JAN, 1.0)]))
+    base = a.version()
+    b = HistoryTable(spark, str(tmp_path / "h"))
+    b.append(make(spark, [row("BB", JAN, 1.0)]))
+    with pytest.raises(ConcurrentCommitError):
+        a._commit(a.entries(base), base, "append")

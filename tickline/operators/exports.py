@@ -41,7 +41,7 @@ def csv_line(df: DataFrame) -> Column:
     for f in df.schema.fields:
         v = _render(f)
         if isinstance(f.dataType, T.StringType):
-            needs = v.rlike('[,"\r\n]')
+            needs = v.rlike('[,"\r\n]') | (v == "")
             v = F.when(needs, F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))).otherwise(v)
         parts.append(F.coalesce(v, F.lit("")))
     return F.concat_ws(",", *parts)
