@@ -1,10 +1,10 @@
 """Trade bars and the analytics built on them.
 
 Tick trades arrive with repeated deliveries (same ``sequence``, identical
-rows). Every operator here removes them first with a shuffle keyed on
-``sequence`` alone, which spreads evenly however hot a symbol is; the bar
-aggregations that follow combine map-side, so a hot symbol or day only adds
-partial aggregates to the second shuffle.
+rows). Every operator here removes them first with a distinct whose key
+includes the unique ``sequence``, so that shuffle spreads evenly however hot
+a symbol is; the bar aggregations that follow combine map-side, so a hot
+symbol or day only adds partial aggregates to the second shuffle.
 """
 
 from __future__ import annotations
@@ -20,9 +20,15 @@ DAY = "day"
 
 
 def unique_trades(trades: DataFrame, *cols: str) -> DataFrame:
-    """One row per trade (``sequence``), keeping only the named columns plus ``sequence``."""
+    """One row per trade (``sequence``), keeping only the named columns plus ``sequence``.
+
+    Repeated deliveries are identical rows, so a distinct over the kept
+    columns is one row per sequence; as a grouping on the columns themselves
+    it runs as a hash aggregate with map-side combining, where keeping the
+    other values of a ``sequence`` group would need a sort-based one.
+    """
     keep = list(dict.fromkeys(["sequence", *cols])) if cols else trades.columns
-    return trades.select(*keep).dropDuplicates(["sequence"])
+    return trades.select(*keep).distinct()
 
 
 def _bar_aggs() -> list:

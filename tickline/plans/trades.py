@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickline.operators import bars as B
 from tickline.operators import trades as TR
 from tickline.plans import params as P
-from tickline.session import use_utc
+from tickline.session import use_utc, workspace
+from tickline.streaming import trades as STR
 from tickline.sources.tables import trades
 
 
@@ -91,6 +92,23 @@ def top_symbols_dollar_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.top_symbols_dollar_volume(_trades(spark, data_dir), P.TOP_SYMBOLS)
 
 
+
+def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute bars built continuously from the trade stream; the bars table once input is consumed."""
+    use_utc(spark)
+    out = workspace(spark, "stream-minute-bars")
+    q = STR.start_minute_bars(spark, data_dir, out, P.MAX_DELAY)
+    q.awaitTermination()
+    return STR.minute_bars_result(spark, data_dir, out, STR.watermark_ms(q), P.MAX_DELAY)
+
+
+def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade of the trade stream once, as the dedup stream appends them."""
+    use_utc(spark)
+    out = workspace(spark, "stream-dedup-trades")
+    STR.start_dedup(spark, data_dir, out).awaitTermination()
+    return STR.read_dedup(spark, out)
+
 # Reference SQL (DuckDB) for the queries above, over the landed tables as views.
 # A New York session date of an epoch-ms time t is
 # CAST(timezone('America/New_York', timezone('UTC', epoch_ms(t))) AS DATE).
@@ -231,3 +249,9 @@ SELECT CAST(timezone('America/New_York', timezone('UTC', epoch_ms(trade_time)))
        count(DISTINCT symbol)::DOUBLE AS estimated_symbols
 FROM equity_trades GROUP BY 1
 """
+
+STREAM_DEDUP_TRADES_SQL = UNIQUE_TRADES_SQL
+
+STREAM_MINUTE_BARS_SQL = TRADE_BARS_MINUTE_SQL.replace(
+    "FROM t GROUP BY", "FROM t WHERE epoch_us(received_at) // 1000 - trade_time <= 14400000 GROUP BY"
+)
