@@ -3,7 +3,7 @@
 Two dialects: pipe-delimited text with ``\\N`` for NULL and backslash escapes
 (what a text-mode COPY reads), and RFC 4180-style CSV with empty NULLs and
 quoting. Both are a single projection per row, so rendering scales with the
-table and never passes through the driver.
+table and never passes through the Spark driver.
 """
 
 from __future__ import annotations
