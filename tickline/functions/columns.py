@@ -8,6 +8,8 @@ UTC (see ``tickline.session.use_utc``).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -149,3 +151,21 @@ def sym_bucket(symbol: Column | str, buckets: int) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(F.to_date(_c(ts)), "month")
+
+
+_SHIFT = Decimal(10**20)
+_OFFSET = Decimal(2**63)
+
+
+def order_key(major: Column | str, minor: Column | str) -> Column:
+    """The pair (major, minor) of bigints as one decimal(38,0) with the same order.
+
+    ``major * 10^20 + (minor + 2^63)``: the shifted minor part lies in
+    [0, 10^20), so the order of keys is the lexicographic order of pairs.
+    A decimal fits a fixed-width aggregation buffer, so ``min_by`` and
+    ``max_by`` ordered by it run as hash aggregates, where a struct ordering
+    forces a sort-based aggregate.
+    """
+    hi = _c(major).cast("decimal(20,0)") * F.lit(_SHIFT).cast("decimal(21,0)")
+    lo = _c(minor).cast("decimal(20,0)") + F.lit(_OFFSET).cast("decimal(20,0)")
+    return (hi + lo).cast("decimal(38,0)")

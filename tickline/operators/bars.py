@@ -32,7 +32,7 @@ def unique_trades(trades: DataFrame, *cols: str) -> DataFrame:
 
 
 def _bar_aggs() -> list:
-    order = F.struct("trade_time", "sequence")
+    order = C.order_key("trade_time", "sequence")
     return [
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),

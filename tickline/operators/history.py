@@ -32,7 +32,7 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     """The latest page of every (ticker, slice_from, slice_to): greatest fetched_at, then page_id."""
     keys = pages.select("ticker", "slice_from", "slice_to", "fetched_at", "page_id")
     latest_ids = keys.groupBy("ticker", "slice_from", "slice_to").agg(
-        F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"),
+        F.max_by("page_id", C.order_key(F.unix_micros("fetched_at"), "page_id")).alias("page_id"),
         F.count(F.lit(1)).alias("pages"),
     )
     return pages.join(latest_ids.select("page_id", "pages"), "page_id", "inner")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickline.functions import columns as C
 from tickline.functions import schemas as S
 from tickline.operators import bars as B
 from tickline.sources.tables import read_table_stream
@@ -39,7 +40,7 @@ def start_minute_bars(spark: SparkSession, data_dir: str, out_root: str, max_del
         "event_ts", F.timestamp_millis("trade_time")
     )
     watermarked = t.withWatermark("event_ts", f"{delay_ms} milliseconds").dropDuplicates(["sequence", "event_ts"])
-    order = F.struct("trade_time", "sequence")
+    order = C.order_key("trade_time", "sequence")
     bars = watermarked.groupBy("symbol", F.window("event_ts", "1 minute").alias("w")).agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
