@@ -70,3 +70,19 @@ def test_one_writer_commits(spark, tmp_path):
     b.append(make(spark, [row("BB", JAN, 1.0)]))
     with pytest.raises(ConcurrentCommitError):
         a._commit(a.entries(base), base, "append")
+
+
+def test_partition_limited_compaction_leaves_registered_folder(spark, tmp_path):
+    src = str(tmp_path / "src")
+    make(spark, [row("AA", JAN, 1.0)]).write.parquet(src)
+    t = HistoryTable(spark, str(tmp_path / "h"), buckets=2)
+    t.register_folder(src)
+    t.append(make(spark, [row("BB", FEB, 2.0)]))
+    t.append(make(spark, [row("BB", FEB, 2.5)]))
+    before = multiset(t.read())
+    touched = {(e["month"], e["bucket"]) for e in t.entries() if not e.get("unpartitioned")}
+    merged = t.compact(touched)
+    assert merged == 2 and multiset(t.read()) == before
+    assert any(e["path"] == src for e in t.entries())
+    assert t.compact() > 0 and all(e["path"] != src for e in t.entries())
+    assert multiset(t.read()) == before

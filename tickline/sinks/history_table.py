@@ -227,28 +227,33 @@ class HistoryTable:
         return folder, new
 
     def compact(self, partitions: set[tuple[str | None, int | None]] | None = None) -> int:
-        """Rewrites partitions held in more than one folder (or unpartitioned) into one each.
+        """Merges every partition held in more than one folder into one sorted, compressed folder.
 
-        ``partitions`` limits the rewrite to the given (month, bucket) pairs.
+        ``partitions`` limits the merge to the given (month, bucket) pairs and
+        leaves registered, unpartitioned folders as they are, so a load
+        compacts only what it wrote into. Without it the whole table is
+        considered, and registered folders are laid out too: they may hold
+        rows of any partition, so that rewrite covers the whole table once.
         The multiset of rows is unchanged. Returns the number of folders merged.
         """
         base = self.version()
         current = self.entries(base)
-        groups: dict[tuple, list[dict]] = {}
-        for e in current:
-            groups.setdefault((e.get("month"), e.get("bucket")), []).append(e)
-        unpart = groups.get((None, None), [])
-        chosen = []
-        for key, es in groups.items():
-            if partitions is not None and key not in partitions and key != (None, None):
-                continue
-            if len(es) > 1 or key == (None, None) or any(e.get("unpartitioned") for e in es):
-                chosen.extend(es)
+        unpartitioned = [e for e in current if e.get("unpartitioned")]
+        if partitions is None and unpartitioned:
+            chosen = current
+        else:
+            groups: dict[tuple, list[dict]] = {}
+            for e in current:
+                if not e.get("unpartitioned"):
+                    groups.setdefault((e.get("month"), e.get("bucket")), []).append(e)
+            chosen = [
+                e
+                for key, es in groups.items()
+                if len(es) > 1 and (partitions is None or key in partitions)
+                for e in es
+            ]
         if not chosen:
             return 0
-        if unpart:
-            # Unpartitioned entries may hold rows of any partition: rewrite all with them.
-            chosen = current
         keep = [e for e in current if e not in chosen]
         _, new = self.write_rows(self._read_paths([e["path"] for e in chosen]))
         self._commit(keep + new, base, "compact")
