@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
+from tickline.operators.common import drop_keys
 
 DEFAULT_BUCKETS = 16
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -199,29 +200,32 @@ class HistoryTable:
         self._commit(new, base, "overwrite")
         return folder, new
 
-    def buckets_of(self, symbols: list[str]) -> set[int]:
-        if not symbols:
-            return set()
-        df = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
-        return {r[0] for r in df.select(C.sym_bucket("symbol", self.buckets)).distinct().collect()}
+    def buckets_of(self, symbols: DataFrame) -> set[int]:
+        """Hash buckets the symbols fall in; at most ``self.buckets`` values reach the driver."""
+        return {r[0] for r in symbols.select(C.sym_bucket("symbol", self.buckets)).distinct().collect()}
 
-    def replace_symbols(self, fresh: DataFrame, symbols: list[str]) -> tuple[str, list[dict]]:
+    def replace_symbols(self, fresh: DataFrame, symbols: DataFrame | list[str]) -> tuple[str, list[dict]]:
         """Replaces every row of ``symbols`` with ``fresh``, in the partitions they can occupy.
 
-        Only partitions of the symbols' hash buckets (and unpartitioned
-        entries) are read and rewritten: survivors of other symbols plus the
-        fresh rows. A partition left empty simply has no entry in the new
-        snapshot, so stale rows cannot survive there. The rewritten partitions
-        come out sorted and compressed, so the refresh compacts them too.
+        ``symbols`` is a frame with a ``symbol`` column (or a list). Only
+        partitions of the symbols' hash buckets (and unpartitioned entries) are
+        read and rewritten: survivors of other symbols plus the fresh rows. The
+        survivors are found with a size-checked filter, an ``IN`` list for a
+        short symbol set and an anti join otherwise, so any number of symbols
+        is replaced exactly. A partition left empty simply has no entry in the
+        new snapshot, so stale rows cannot survive there. The rewritten
+        partitions come out sorted and compressed, so the refresh compacts
+        them too.
         """
+        if isinstance(symbols, list):
+            symbols = self.spark.createDataFrame([(s,) for s in symbols], "symbol string")
+        symbols = symbols.select("symbol").where(F.col("symbol").isNotNull()).distinct()
         base = self.version()
         current = self.entries(base)
         buckets = self.buckets_of(symbols)
         touched = [e for e in current if e.get("bucket") is None or e["bucket"] in buckets]
         keep = [e for e in current if e not in touched]
-        survivors = self._read_paths([e["path"] for e in touched]).where(
-            ~F.coalesce(F.col("symbol").isin(symbols), F.lit(False))
-        )
+        survivors = drop_keys(self._read_paths([e["path"] for e in touched]), "symbol", symbols, "symbol")
         folder, new = self.write_rows(survivors.unionByName(fresh.select(*S.HISTORY_NAMES)))
         self._commit(keep + new, base, "replace_symbols")
         return folder, new
