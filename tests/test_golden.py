@@ -209,3 +209,42 @@ def test_company_master(spark, tmp_path):
     assert json.loads(rows["TA"].address) == {"city": "X", "zip": None}
     assert rows["TB.A"].address is None and rows["TB.A"].market_cap == 1.5e9
     assert [r.ticker for r in SEC.active_universe(comp).collect()] == ["TA"]
+
+
+def _ny_ms(y, mo, d, h, mi, sec=0):
+    """Epoch ms of a New York wall-clock time."""
+    import zoneinfo
+
+    return int(dt.datetime(y, mo, d, h, mi, sec, tzinfo=zoneinfo.ZoneInfo("America/New_York")).timestamp() * 1000)
+
+
+def test_session_gaps_counts_regular_minutes(spark):
+    def bar(symbol, ms):
+        return (symbol, 1, None, None, None, 1.0, 1.0, 1.0, 1.0, None, None, None, ms, None, None)
+
+    rows = [
+        bar("AA", _ny_ms(2024, 3, 8, 9, 29)),  # before the open: not counted
+        bar("AA", _ny_ms(2024, 3, 8, 9, 30)),
+        bar("AA", _ny_ms(2024, 3, 8, 9, 30, 30)),  # same minute again
+        bar("AA", _ny_ms(2024, 3, 8, 9, 31)),
+        bar("AA", _ny_ms(2024, 3, 8, 12, 0)),
+        bar("AA", _ny_ms(2024, 3, 8, 12, 0)),  # repeated row
+        bar("AA", _ny_ms(2024, 3, 8, 16, 0)),  # after the close: not counted
+        bar("AA", _ny_ms(2024, 3, 11, 15, 59)),  # first session after the clocks move
+        bar("BB", _ny_ms(2024, 3, 8, 17, 0)),  # only after-hours: no row
+        bar(None, _ny_ms(2024, 3, 8, 10, 0)),
+        bar("CC", None),
+    ]
+    got = {
+        (r.symbol, r.session_date): r
+        for r in H.session_gaps(spark.createDataFrame(rows, S.HISTORY_SCHEMA)).collect()
+    }
+    assert set(got) == {("AA", dt.date(2024, 3, 8)), ("AA", dt.date(2024, 3, 11)), (None, dt.date(2024, 3, 8))}
+    a = got[("AA", dt.date(2024, 3, 8))]
+    assert (a.minutes_with_bars, a.missing_minutes) == (3, 387)
+    # 12:01 through 15:59 has no bar: 239 minutes; 09:32 through 11:59 is 148.
+    assert a.longest_gap == 239
+    assert a.first_minute == dt.datetime(2024, 3, 8, 14, 30) and a.last_minute == dt.datetime(2024, 3, 8, 17, 0)
+    b = got[("AA", dt.date(2024, 3, 11))]
+    assert (b.minutes_with_bars, b.missing_minutes, b.longest_gap) == (1, 389, 389)
+    assert b.first_minute == dt.datetime(2024, 3, 11, 19, 59)

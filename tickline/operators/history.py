@@ -162,6 +162,51 @@ def daily_bars(history: DataFrame) -> DataFrame:
     )
 
 
+# The regular New York session: bar starts from 09:30 through 15:59, 390 one-minute bars.
+SESSION_OPEN_MINUTE = 9 * 60 + 30
+SESSION_MINUTES = 390
+
+
+def session_gaps(history: DataFrame) -> DataFrame:
+    """Per symbol and New York session date, the regular-session minutes with and without a bar.
+
+    A bar belongs to the minute its start (``time_end``) falls in; only the
+    390 minutes from 09:30 to 16:00 New York time count, and days without a
+    bar in them are not reported. ``longest_gap`` is the longest run of
+    consecutive minutes without a bar, including the runs before the first and
+    after the last bar. A day holds at most 390 minute numbers, so they are
+    gathered per (symbol, day) as a small set and measured with array
+    functions: one shuffle, with sets combined map-side. Early-close days count
+    their closed minutes as missing, since no exchange calendar is read.
+    """
+    local = F.from_utc_timestamp(F.timestamp_millis("time_end"), C.NEW_YORK)
+    minute = F.hour(local) * 60 + F.minute(local) - SESSION_OPEN_MINUTE
+    rows = history.where(F.col("time_end").isNotNull()).select(
+        "symbol",
+        F.to_date(local).alias("session_date"),
+        minute.alias("_i"),
+        (F.col("time_end") - F.pmod("time_end", F.lit(60_000))).alias("_ms"),
+    )
+    per_day = (
+        rows.where((F.col("_i") >= 0) & (F.col("_i") < SESSION_MINUTES))
+        .groupBy("symbol", "session_date")
+        .agg(F.array_sort(F.collect_set("_i")).alias("_m"), F.min("_ms").alias("_first"), F.max("_ms").alias("_last"))
+    )
+    edges = F.concat(F.array(F.lit(-1)), F.col("_m"), F.array(F.lit(SESSION_MINUTES)))
+    n = F.size(edges) - 1
+    runs = F.zip_with(F.slice(edges, F.lit(1), n), F.slice(edges, F.lit(2), n), lambda a, b: b - a - 1)
+    present = F.size("_m").cast("long")
+    return per_day.select(
+        "symbol",
+        "session_date",
+        F.timestamp_millis("_first").alias("first_minute"),
+        F.timestamp_millis("_last").alias("last_minute"),
+        present.alias("minutes_with_bars"),
+        (F.lit(SESSION_MINUTES) - present).alias("missing_minutes"),
+        F.array_max(runs).cast("long").alias("longest_gap"),
+    )
+
+
 def reconcile(stored: DataFrame, fresh: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per symbol: bars on each side, on both, on one only, and bars whose close disagrees.
 

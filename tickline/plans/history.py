@@ -317,6 +317,11 @@ def history_bar_sanity(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.bar_sanity(history(spark, data_dir))
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular-session minutes without a stored bar, per symbol and session date."""
+    return H.session_gaps(history(spark, data_dir))
+
+
 def daily_bars_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily OHLCV bars rolled up from the stored minute history."""
     return H.daily_bars(history(spark, data_dir))
@@ -430,6 +435,24 @@ SELECT symbol, CAST(timezone('America/New_York', timezone('UTC', epoch_ms(time_e
 FROM d GROUP BY 1, 2
 """
 
+HISTORY_GAPS_SQL = """
+WITH m AS (
+  SELECT symbol, time_end - time_end % 60000 AS ms,
+         timezone('America/New_York', timezone('UTC', epoch_ms(time_end))) AS lt
+  FROM minute_history WHERE time_end IS NOT NULL),
+s AS (
+  SELECT DISTINCT symbol, CAST(lt AS DATE) AS session_date, hour(lt) * 60 + minute(lt) - 570 AS i, ms
+  FROM m WHERE hour(lt) * 60 + minute(lt) BETWEEN 570 AND 959),
+g AS (
+  SELECT *, i - coalesce(lag(i) OVER w, -1) - 1 AS before,
+         CASE WHEN lead(i) OVER w IS NULL THEN 389 - i ELSE 0 END AS after
+  FROM s WINDOW w AS (PARTITION BY symbol, session_date ORDER BY i))
+SELECT symbol, session_date, epoch_ms(min(ms)) AS first_minute, epoch_ms(max(ms)) AS last_minute,
+       count(*) AS minutes_with_bars, 390 - count(*) AS missing_minutes,
+       greatest(max(before), max(after))::BIGINT AS longest_gap
+FROM g GROUP BY 1, 2
+"""
+
 LOAD_AUDIT_SQL = """
 SELECT run, target, count(*) AS requests, count(error) AS failed, count(*) - count(error) AS succeeded,
        count(DISTINCT ticker) AS tickers, max(seq) AS last_seq, avg(fetch_s) AS mean_fetch_s,
