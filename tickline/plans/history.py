@@ -57,6 +57,18 @@ def open_table(spark: SparkSession, data_dir: str, out: str) -> HistoryTable:
     return table
 
 
+def job_universe(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """The active universe written once into a job's folder and read back.
+
+    A load uses the universe several times (pages to read, requests to log);
+    reading the written tickers keeps the detail responses from being parsed
+    again for each use.
+    """
+    path = f"{out}/_stage/universe"
+    universe(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def latest_requests(pages: DataFrame) -> DataFrame:
     """One request per (ticker, slice) from its latest page, with the page's error if it failed."""
     latest = H.latest_pages(pages)
@@ -68,14 +80,21 @@ def latest_requests(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_log(requests: DataFrame, log_path: str, run: str, target: str, fetch_s: float, write_s: float) -> None:
-    """Appends one load-log row per request; the measured times are shared evenly among them."""
-    n = max(1, requests.count())
+def write_log(
+    requests: DataFrame, log_path: str, run: str, target: str, fetch_s: float, write_s: float, seq_start: int = 0
+) -> int:
+    """Appends one load-log row per request; the measured times are shared evenly among them.
+
+    Requests are numbered from ``seq_start + 1``, so a run that logs in several
+    steps keeps its numbers distinct. Returns the number of rows logged.
+    """
+    logged = requests.count()
+    n = max(1, logged)
     ok = F.col("error").isNull()
     rows = sequence_numbers(requests, ["ticker", "start_date", "end_date"]).select(
         F.lit(run).alias("run"),
         F.lit(target).alias("target"),
-        "seq",
+        (F.col("seq") + F.lit(seq_start)).alias("seq"),
         "ticker",
         "start_date",
         "end_date",
@@ -84,6 +103,7 @@ def write_log(requests: DataFrame, log_path: str, run: str, target: str, fetch_s
         "error",
     )
     rows.write.mode("append").parquet(log_path)
+    return logged
 
 
 def load(
@@ -94,17 +114,28 @@ def load(
     mode: str = "append",
     run: str | None = None,
     target: str = P.HISTORY_TARGET,
-) -> str:
+    fetch_s: float | None = None,
+    seq_start: int = 0,
+) -> tuple[str, int]:
     """Stages fresh rows, writes them to the table, compacts what the write touched, logs requests.
 
-    Returns the folder holding exactly the rows written.
+    Staging is the fetch step: the rows are computed from the landed pages
+    once and written, which also cuts their lineage before the table write.
+    Rows that are already staged are passed with their ``fetch_s`` and are
+    written to the table as they are. Log rows are numbered after
+    ``seq_start``. Returns the folder holding exactly the rows written and
+    the number of requests logged.
     """
     spark = table.spark
     run = run or f"run-{uuid.uuid4().hex[:8]}"
-    stage = f"{out}/_stage/{uuid.uuid4().hex}"
     t0 = time.monotonic()
-    fresh.select(*S.HISTORY_NAMES).write.parquet(stage)
-    staged = spark.read.schema(S.HISTORY_SCHEMA).parquet(stage)
+    if fetch_s is None:
+        stage = f"{out}/_stage/{uuid.uuid4().hex}"
+        fresh.select(*S.HISTORY_NAMES).write.parquet(stage)
+        staged = spark.read.schema(S.HISTORY_SCHEMA).parquet(stage)
+        fetch_s = time.monotonic() - t0
+    else:
+        staged = fresh.select(*S.HISTORY_NAMES)
     t1 = time.monotonic()
     if mode == "overwrite":
         folder, written = table.overwrite(staged)
@@ -112,8 +143,8 @@ def load(
         folder, written = table.append(staged)
     table.compact({(e["month"], e["bucket"]) for e in written})
     t2 = time.monotonic()
-    write_log(requests, f"{out}/load_log", run, target, t1 - t0, t2 - t1)
-    return folder
+    logged = write_log(requests, f"{out}/load_log", run, target, fetch_s, t2 - t1, seq_start)
+    return folder, logged
 
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +163,9 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends split-adjusted history of the active universe; returns the appended rows."""
     out = workspace(spark, "backfill-history")
     table = open_table(spark, data_dir, out)
-    act = universe(spark, data_dir)
+    act = job_universe(spark, data_dir, out)
     fresh = fresh_history(spark, data_dir, P.AS_OF, P.SAVE_DATE, act)
-    folder = load(table, fresh, latest_requests(pages_for(spark, data_dir, act)), out)
+    folder, _ = load(table, fresh, latest_requests(pages_for(spark, data_dir, act)), out)
     return read_written(spark, folder)
 
 
@@ -142,7 +173,7 @@ def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empties the history table and reloads it whole; returns the table after the job."""
     out = workspace(spark, "reload-history")
     table = open_table(spark, data_dir, out)
-    act = universe(spark, data_dir)
+    act = job_universe(spark, data_dir, out)
     fresh = fresh_history(spark, data_dir, P.AS_OF, P.SAVE_DATE, act)
     load(table, fresh, latest_requests(pages_for(spark, data_dir, act)), out, mode="overwrite")
     return table.read()
@@ -154,20 +185,25 @@ def backfill_range_job(
     """Loads a date range slice by slice, logging each ticker and slice; compacts after each.
 
     Fresh rows are staged once, partitioned by session month, so each slice
-    reads only its months. A request fails when a latest page overlapping its
-    slice failed; its other bars still load.
+    reads only its months and goes to the table without a second staging;
+    the staging time is shared evenly among the slices. A request fails when
+    a latest page overlapping its slice failed; its other bars still load.
     """
     table = open_table(spark, data_dir, out)
-    act = universe(spark, data_dir)
+    act = job_universe(spark, data_dir, out)
     stage = f"{out}/_stage/range-{uuid.uuid4().hex}"
     d = C.session_date_ms("time_end")
+    slices = H.plan_slices(start_date, end_date, n)
+    t0 = time.monotonic()
     fresh = fresh_history(spark, data_dir, as_of, save_date, act)
     fresh.withColumn("session_month", F.trunc(d, "month")).write.partitionBy("session_month").parquet(stage)
     staged = spark.read.parquet(stage)
+    fetch_s = (time.monotonic() - t0) / max(1, len(slices))
     latest = H.latest_pages(pages_for(spark, data_dir, act)).select("ticker", "slice_from", "slice_to", "status", "error")
     run = f"range-{uuid.uuid4().hex[:8]}"
     folders = []
-    for _, lo, hi in H.plan_slices(start_date, end_date, n):
+    logged = 0
+    for _, lo, hi in slices:
         rows = staged.where((F.col("session_month") >= F.trunc(F.lit(lo), "month")) & (F.col("session_month") <= F.lit(hi))).where(
             d.between(F.lit(lo), F.lit(hi))
         )
@@ -178,7 +214,11 @@ def backfill_range_job(
         requests = act.join(failed, "ticker", "left").select(
             "ticker", F.lit(lo).alias("start_date"), F.lit(hi).alias("end_date"), "error"
         )
-        folders.append(load(table, rows.select(*S.HISTORY_NAMES), requests, out, run=run))
+        folder, n_logged = load(
+            table, rows.select(*S.HISTORY_NAMES), requests, out, run=run, fetch_s=fetch_s, seq_start=logged
+        )
+        folders.append(folder)
+        logged += n_logged
     return folders
 
 
