@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from tickline.functions import schemas as S
-from tickline.operators.common import broadcast_if_small, drop_keys, keep_keys, sequence_numbers
+from tickline.operators.common import broadcast_if_small, drop_keys, keep_keys, row_width, sequence_numbers
 from tickline.sinks.history_table import HistoryTable
 
 
@@ -31,7 +31,7 @@ def test_drop_keys_with_no_keys_keeps_everything(spark):
 
 def test_broadcast_if_small_keeps_rows(spark):
     rows, _ = _frames(spark)
-    assert broadcast_if_small(rows, limit=2).count() == 5
+    assert broadcast_if_small(rows, max_bytes=40).count() == 5
     assert broadcast_if_small(rows).count() == 5
 
 
@@ -55,3 +55,8 @@ def test_replace_symbols_takes_a_symbol_frame(spark, tmp_path):
     t.replace_symbols(fresh, symbols)
     got = {(r.symbol, r.tick_close) for r in t.read().collect()}
     assert got == {(f"S{i}", 2.0 if i % 3 == 0 else 1.0) for i in range(30)}
+
+
+def test_row_width_uses_default_sizes(spark):
+    rows, _ = _frames(spark)
+    assert row_width(rows.schema) == 24

@@ -10,15 +10,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows sent to every executor as a broadcast side.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a side sent to every executor as a broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
 # Largest key list turned into a pushed-down IN filter.
 IN_LIST_LIMIT = 10_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint when the frame has at most ``limit`` rows, else the frame as is."""
+def row_width(schema: T.DataType) -> int:
+    """Estimated bytes of one row, with Spark's default sizes (20 for a string, 8 for a bigint)."""
+    if isinstance(schema, T.StructType):
+        return sum(row_width(f.dataType) for f in schema.fields)
+    if isinstance(schema, (T.ArrayType, T.MapType)):
+        return 100
+    if isinstance(schema, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(schema, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(schema, T.DecimalType):
+        return 8 if schema.precision <= 18 else 16
+    if isinstance(schema, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(schema, T.ShortType):
+        return 2
+    return 8
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast hint when the frame's estimated size is at most ``max_bytes``, else the frame as is.
+
+    The size is the counted rows (stopping one past the limit) times the
+    estimated row width.
+    """
+    limit = max(1, max_bytes // max(1, row_width(df.schema)))
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
