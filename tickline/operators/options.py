@@ -24,12 +24,11 @@ def option_contracts(option_rows: DataFrame) -> DataFrame:
     """Distinct contracts with their parsed attributes and trading totals.
 
     Every stored row counts, so a frame stored twice counts its trades twice.
+    The attributes are parsed from the symbol, so grouping by them as well
+    gives the same groups and keeps the aggregation a hash aggregate.
     """
-    return option_rows.groupBy("symbol").agg(
-        F.first("underlying_symbol").alias("underlying_symbol"),
-        F.to_date(F.first("expiration")).alias("expiration_date"),
-        F.first("option_type").alias("option_type"),
-        F.first("strike").alias("strike"),
+    r = option_rows.withColumn("expiration_date", F.to_date("expiration"))
+    return r.groupBy("symbol", "underlying_symbol", "expiration_date", "option_type", "strike").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("trade_size").alias("contracts"),
         F.min("trade_time").alias("first_trade_time"),
@@ -62,13 +61,12 @@ def put_call_ratio(option_rows: DataFrame) -> DataFrame:
 
 
 def chain_summary(option_rows: DataFrame) -> DataFrame:
-    """Per contract and day: volume, trades, price range and VWAP."""
+    """Per contract and day: volume, trades, price range and VWAP.
+
+    The contract attributes are parsed from the symbol and grouped on with it.
+    """
     r = _session(option_rows.distinct())
-    agg = r.groupBy("symbol", "session_date").agg(
-        F.first("underlying_symbol").alias("underlying_symbol"),
-        F.first("expiration").alias("expiration"),
-        F.first("option_type").alias("option_type"),
-        F.first("strike").alias("strike"),
+    agg = r.groupBy("symbol", "session_date", "underlying_symbol", "expiration", "option_type", "strike").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("trade_size").alias("contracts"),
         F.max("price").alias("high"),
@@ -95,8 +93,7 @@ def expiry_calendar(option_rows: DataFrame) -> DataFrame:
 def top_contracts(option_rows: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most traded contracts by contract volume per session date."""
     r = _session(option_rows.distinct())
-    agg = r.groupBy("session_date", "symbol").agg(
-        F.first("underlying_symbol").alias("underlying_symbol"),
+    agg = r.groupBy("session_date", "symbol", "underlying_symbol").agg(
         F.sum("trade_size").alias("contracts"),
         F.count(F.lit(1)).alias("trades"),
     )
