@@ -5,7 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from tickline.functions import schemas as S
-from tickline.operators.common import broadcast_if_small, drop_keys, keep_keys, row_width, sequence_numbers
+from tickline.operators.common import (
+    broadcast_if_small,
+    drop_keys,
+    keep_keys,
+    row_width,
+    running_sums,
+    sequence_numbers,
+)
 from tickline.sinks.history_table import HistoryTable
 
 
@@ -60,3 +67,21 @@ def test_replace_symbols_takes_a_symbol_frame(spark, tmp_path):
 def test_row_width_uses_default_sizes(spark):
     rows, _ = _frames(spark)
     assert row_width(rows.schema) == 24
+
+
+def test_running_sums_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for g in ("a", "b", "c"):
+        for o in rnd.sample(range(1, 60), 25):
+            rows.append((g, o, None if rnd.random() < 0.2 else float(rnd.randint(0, 9))))
+    rows += [rows[0], rows[5], ("d", 10**12, 1.5)]  # copies and a far order value
+    df = spark.createDataFrame(rows, "g string, o long, v double")
+    got = {(r.g, r.o): (r.v_sum, r.v_count) for r in running_sums(df, "g", "o", ["v"], block=7).collect()}
+    want = {}
+    for g, o, _ in rows:
+        upto = [v for gg, oo, v in rows if gg == g and oo <= o and v is not None]
+        want[(g, o)] = (sum(upto) if upto else None, len(upto))
+    assert got == want

@@ -248,3 +248,28 @@ def test_session_gaps_counts_regular_minutes(spark):
     b = got[("AA", dt.date(2024, 3, 11))]
     assert (b.minutes_with_bars, b.missing_minutes, b.longest_gap) == (1, 389, 389)
     assert b.first_minute == dt.datetime(2024, 3, 11, 19, 59)
+
+
+def test_running_load_time_counts_copies_once_per_seq(spark):
+    from tickline.operators import audit as AU
+
+    # Made-up load-log rows; run r1 has a copied row at seq 2.
+    rows = [
+        ("r1", "t", 1, "AA", 1.0, 1.0, None),
+        ("r1", "t", 2, "BB", 2.0, None, None),
+        ("r1", "t", 2, "BB", 2.0, None, None),
+        ("r1", "t", 3, "CC", 9.0, 1.0, "HTTP 500"),
+        ("r1", "t", 4, "DD", 3.0, 2.0, None),
+        ("r2", "t", 1, "AA", 4.0, 0.0, None),
+    ]
+    log = spark.createDataFrame(
+        rows, "run string, target string, seq long, ticker string, fetch_s double, write_s double, error string"
+    )
+    got = sorted((r.run, r.seq, r.secs, r.running_mean_s) for r in AU.running_load_time(log).collect())
+    assert got == [
+        ("r1", 1, 2.0, 2.0),
+        ("r1", 2, 2.0, 2.0),
+        ("r1", 2, 2.0, 2.0),
+        ("r1", 4, 5.0, 11.0 / 4),
+        ("r2", 1, 4.0, 4.0),
+    ]

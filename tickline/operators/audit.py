@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.operators.common import running_sums
+
 
 def load_audit(log: DataFrame) -> DataFrame:
     """Per run and target: requests, failures, tickers, progress and mean times."""
@@ -22,12 +24,19 @@ def load_audit(log: DataFrame) -> DataFrame:
 
 
 def running_load_time(log: DataFrame) -> DataFrame:
-    """Running mean seconds per successful request within each run, in ``seq`` order."""
+    """Running mean seconds per successful request within each run, in ``seq`` order.
+
+    The mean covers the successful requests of the run with ``seq`` at most
+    the row's own, so copies of a row share one mean. It is a blocked prefix
+    sum, so one run's requests are never gathered into one task.
+    """
     ok = log.where(F.col("error").isNull()).withColumn(
         "secs", F.col("fetch_s") + F.coalesce(F.col("write_s"), F.lit(0.0))
     )
-    w = Window.partitionBy("run").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ok.select("run", "seq", "ticker", "secs", F.avg("secs").over(w).alias("running_mean_s"))
+    sums = running_sums(ok, "run", "seq", ["secs"])
+    return ok.join(sums, ["run", "seq"], "left").select(
+        "run", "seq", "ticker", "secs", (F.col("secs_sum") / F.col("secs_count")).alias("running_mean_s")
+    )
 
 
 def pending_requests(requests: DataFrame, log: DataFrame, target: str) -> DataFrame:

@@ -103,3 +103,41 @@ def sequence_numbers(df: DataFrame, order: list[str], name: str = "seq", partiti
         .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("long"))
         .drop("_pid", "_local", "_off")
     )
+
+
+def running_sums(df: DataFrame, group: str, order: str, values: list[str], block: int = 100_000) -> DataFrame:
+    """Per distinct (``group``, ``order``): running sum and count of each of ``values``.
+
+    For every value column ``v`` the result holds ``v_sum`` and ``v_count``
+    (non-NULL values) over the rows of the group whose bigint ``order`` is at
+    most the row's own, so rows sharing an order value share one result. The
+    prefix is taken in blocks of ``block`` consecutive order values: a running
+    window within each (group, block), plus a prefix over the block totals of
+    the group, one row per non-empty block. No task holds more than one block
+    of a group, however many rows the group has.
+    """
+    keyed = df.groupBy(group, order).agg(
+        *[F.sum(v).alias(f"{v}_sum") for v in values], *[F.count(v).alias(f"{v}_count") for v in values]
+    ).withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    outs = [f"{v}_{k}" for v in values for k in ("sum", "count")]
+    within = Window.partitionBy(group, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.select(group, order, "_blk", *[F.sum(c).over(within).alias(c) for c in outs])
+    totals = keyed.groupBy(group, "_blk").agg(*[F.sum(c).alias(c) for c in outs])
+    before = Window.partitionBy(group).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_blk", *[F.sum(c).over(before).alias(f"_off_{c}") for c in outs])
+    joined = local.join(broadcast_if_small(offsets), [group, "_blk"], "left")
+    return joined.select(
+        group,
+        order,
+        *[
+            (
+                F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_off_{c}"), F.lit(0))
+                if c.endswith("_count")
+                else F.when(
+                    F.col(c).isNotNull() | F.col(f"_off_{c}").isNotNull(),
+                    F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_off_{c}"), F.lit(0)),
+                )
+            ).alias(c)
+            for c in outs
+        ],
+    )

@@ -503,7 +503,7 @@ FROM load_log GROUP BY 1, 2
 RUNNING_LOAD_TIME_SQL = """
 SELECT run, seq, ticker, fetch_s + coalesce(write_s, 0) AS secs,
        avg(fetch_s + coalesce(write_s, 0)) OVER (PARTITION BY run ORDER BY seq
-           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean_s
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_mean_s
 FROM load_log WHERE error IS NULL
 """
 
