@@ -87,12 +87,17 @@ def last_by(value: str | Column, *order: str | Column) -> Column:
 def sequence_numbers(df: DataFrame, order: list[str], name: str = "seq", partitions: int | None = None) -> DataFrame:
     """Consecutive numbers from 1 in ``order``, computed without a single-task sort.
 
-    The frame is range-partitioned on ``order``; each partition numbers its own
-    rows, and a per-partition offset (one row per partition) shifts them.
+    The frame is range-partitioned on ``order`` and sorted within each
+    partition; each partition numbers its own rows in that order (the low bits
+    of ``monotonically_increasing_id`` count rows within a partition), and a
+    per-partition offset (one row per partition) shifts them. The range
+    exchange is the only shuffle of the rows.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    local = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    )
     counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
