@@ -273,3 +273,18 @@ def test_running_load_time_counts_copies_once_per_seq(spark):
         ("r1", 4, 5.0, 11.0 / 4),
         ("r2", 1, 4.0, 4.0),
     ]
+
+
+def test_frames_landed_as_text_decode_like_the_frame_table(spark, tmp_path):
+    from tickline.sources.tables import read_frames_text
+
+    landing = tmp_path / "frames"
+    landing.mkdir()
+    (landing / "part-0.txt").write_text("\n".join(STOCK_FRAMES[:4]) + "\n")
+    (landing / "part-1.txt").write_text("\n".join(STOCK_FRAMES[4:]) + "\n")
+    frames = read_frames_text(spark, str(landing))
+    assert frames.count() == len(STOCK_FRAMES)
+    assert frames.select("frame_id").distinct().count() == len(STOCK_FRAMES)
+    assert frames.where("received_at IS NULL").count() == 0
+    rows = {r.symbol for r in FD.normalize_feed(frames, "stocks", SAVE).collect()}
+    assert rows == {"TA", "TB"}
