@@ -61,7 +61,9 @@ def read_frames_text(spark: SparkSession, path: str, stream: bool = False) -> Da
 
     ``frame_id`` is the line's position within its file's split and
     ``received_at`` the file's modification time, the nearest receipt time a
-    plain text landing offers.
+    plain text landing offers. A text stream has no line position, so with
+    ``stream=True`` ``frame_id`` is NULL; land frames as the Parquet frame
+    table where ids are needed downstream.
     """
     from pyspark.sql import functions as F
 
