@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm import line_dedup, mixing, packing, simhash, toxicity
+from tickline.llm import line_dedup, mixing, multi_index, packing, secret_scan, simhash, topk, toxicity, url_filter
 
 # How often the most repeated source may be read while the least repeated is read once.
 MAX_REPEATS = 2.0
+# URL rules: a host with its subdomains, and the start of the path.
+ALLOWED = ("com/", "www.example.com/en/")
+BLOCKED = ("example.com/en/", "net/es/", "net/fr/")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +47,35 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents to read for balanced sources, small ones up to twice, with each one's pass and place in the mix."""
     mixed = mixing.mix_sources(documents(spark, folder), max_repeats=MAX_REPEATS)
     return mixed.select("doc_id", "source", "mix_pass", "mix_block", "mix_weight")
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return topk.top_products(table, F.col("vec_id") % 20 == 0, k=20)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return multi_index.nearest_neighbours(table, F.col("vec_id") % 100 == 0, k=10)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms, their spans' digest, and all spans as text."""
+    found = secret_scan.find_secrets(documents(spark, folder))
+    kinds = F.array(*[F.lit(k) for k in secret_scan.KINDS])
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = F.filter("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"), F.sha2(listed(known), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    judged = url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), ALLOWED, BLOCKED)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
