@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm import line_dedup, mixing, multi_index, packing, secret_scan, simhash, topk, toxicity, url_filter
+from tickline.llm import line_dedup, mixing, multi_index, packing, passages, secret_scan, simhash, topk, toxicity, url_filter
 
 # How often the most repeated source may be read while the least repeated is read once.
 MAX_REPEATS = 2.0
@@ -79,3 +79,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     judged = url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), ALLOWED, BLOCKED)
     return judged.select("page_id", "host", "path", "rule", "verdict", "url_score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by the passages of 50 words or more that they share."""
+    return passages.repeated_passages(documents(spark, folder))
