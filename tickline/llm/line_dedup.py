@@ -93,7 +93,8 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     whole = F.col(f"`{text_col}`").cast("string")
     rows = renamed(docs, id=F.col(f"`{id_col}`"), whole=whole, version=F.xxhash64(F.coalesce(whole, F.lit(""))))
     inputs = [f"in_{i}" for i in range(len(docs.columns))]
-    found = rows.join(cuts, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
+    # Sorted and merged at every size: whether the cuts would fit a broadcast depends on how much repeats.
+    found = rows.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
     untouched = found.where("cuts is null").select(*inputs, "whole", F.lit(0).cast("long").alias("removed"))
     cut = chunked(found.where("cuts is not null"), "id", "whole", *inputs, "cuts")
     kept = F.flatten(F.transform(F.array_except("chunks", "cuts"), lambda c: _lines(F.col("lines"), c)))
