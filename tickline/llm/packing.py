@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,9 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 )
 # Characters tokenized at a time, words whose ids a worker remembers, and remainders packed together.
-TEXT_AT_ONCE, REMEMBERED, POOLED = 1 << 22, 1 << 20, 512
+TEXT_AT_ONCE, REMEMBERED, POOLED = 1 << 22, 1 << 19, 512
+# Words encoded at a time; the library's result for a word takes about a kilobyte until its ids are copied.
+ENCODED_AT_ONCE = 4096
 
 
 class WordEncoder:
@@ -54,7 +57,10 @@ class WordEncoder:
     def learn(self) -> None:
         """Encodes the words met since the last call. A word that ends in a space stands for the same without one before it."""
         new, self.new = self.new, []
-        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast([w[:-1] if w[-1:] == " " else f" {w}" for w in new], add_special_tokens=False)]
+        found = []
+        for i in range(0, len(new), ENCODED_AT_ONCE):
+            words = [w[:-1] if w[-1:] == " " else f" {w}" for w in new[i : i + ENCODED_AT_ONCE]]
+            found += [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.array([len(i) for i in found], np.int64)
         starts, self.used = self.used + np.cumsum(lengths) - lengths, self.used + int(lengths.sum())
         if self.used > len(self.ids):
@@ -85,6 +91,14 @@ class WordEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """The worker's encoder, which keeps the words it knows from task to task."""
+    # One thread for each task: the cores are Spark's to share out.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(definition)
+
+
 def differencing(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
     """Deals ``sizes`` into ``windows`` with near-equal sums; each window is its sum and the indices dealt to it.
 
@@ -114,7 +128,7 @@ def near_equal_windows(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder, sequence = WordEncoder(definition), TaskContext.get().partitionId() << 40
+    encoder, sequence = _encoder(definition), TaskContext.get().partitionId() << 40
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
     pool: list[tuple] = []
 
