@@ -32,7 +32,7 @@ def chunked(docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFram
     texts apart. ``chunks`` are the spans of lines, in order. A chunk starts
     at the first line and at each line whose rolling hash (with the line after
     it) is below that of the line before and not above that of the line after;
-    so all but a last chunk have two lines or more.
+    the second line and the last start none. So every chunk has two lines or more unless the text has only one.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     split = hold(docs.select(*keep, F.col(f"`{id_col}`").alias("id"), text.alias("text")), *keep, "id", version=F.xxhash64("text"), lines=F.split("text", "\n", -1))
@@ -41,7 +41,7 @@ def chunked(docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFram
     after = F.concat(F.slice("hashes", F.lit(2), F.size("hashes")), F.array(nothing))
     rolled = hold(hashed, *keep, "id", "version", "lines", rolling=F.zip_with("hashes", after, lambda a, b: F.xxhash64(a, b)))
     here = F.col("rolling")
-    lowest = lambda x, i: (i == 0) | ((x < F.get(here, i - 1)) & (x <= F.coalesce(F.get(here, i + 1), x)))
+    lowest = lambda x, i: (i == 0) | ((i > 1) & (x < F.get(here, i - 1)) & (x <= F.get(here, i + 1)))
     marks = F.transform(here, lambda x, i: F.when(lowest(x, i), i.cast("bigint") + 1))
     cut = hold(rolled, *keep, "id", "version", "lines", starts=F.filter(marks, lambda x: x.isNotNull()))
     ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array(F.size("lines").cast("bigint") + 1))
