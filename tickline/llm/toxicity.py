@@ -134,6 +134,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     ordered = sample.repartition(1).sortWithinPartitions("place", "text")
     fitted = ordered.mapInPandas(run, "weights binary, bias double").first()
+    if fitted is None:
+        return train([], [])
     return np.frombuffer(fitted["weights"], "<f4"), fitted["bias"]
 
 

@@ -88,15 +88,16 @@ def log_likelihood(text: str, counts: np.ndarray) -> float:
 
 
 def _threshold(bins: list, low: float = 0.0) -> float:
-    """The score with the least sum of both labels' error shares; ``low`` without both labels."""
+    """The score with the least sum of both labels' error shares, halfway to the next one seen; ``low`` without both labels."""
     totals = {label: sum(b["n"] for b in bins if b["rejected"] == label) for label in (True, False)}
     if not all(totals.values()):
         return low
     missed, wrong, best = 0.0, 1.0, (1.0, min(b["bin"] for b in bins) * BIN)
-    for at in sorted({b["bin"] for b in bins}):
+    seen = sorted({b["bin"] for b in bins})
+    for at, following in zip(seen, [*seen[1:], seen[-1] + 1], strict=True):
         missed += sum(b["n"] for b in bins if b["bin"] == at and b["rejected"]) / totals[True]
         wrong -= sum(b["n"] for b in bins if b["bin"] == at and not b["rejected"]) / totals[False]
-        best = min(best, (missed + wrong, (at + 1) * BIN))
+        best = min(best, (missed + wrong, (at + 1 + following) / 2 * BIN))
     return best[1]
 
 
