@@ -18,7 +18,7 @@ NEW_YORK = "America/New_York"
 # Option symbol layout: optional "O:", the underlying (a capital letter, then
 # capitals, digits or dots), expiry as yyMMdd, C or P, strike in thousandths
 # as 8 digits.
-OPTION_SYMBOL_PATTERN = r"^(?:O:)?([A-Z][A-Z0-9.]*?)([0-9]{6})([CP])([0-9]{8})$"
+OPTION_SYMBOL_PATTERN = r"^(?:O:)?([A-Z][A-Z0-9.]*?)([0-9]{6})([CP])([0-9]{8})\z"
 
 # Hour of the day (UTC) at which an option expires.
 OPTION_EXPIRY_HOUR_UTC = 20
@@ -46,7 +46,7 @@ def epoch_auto_to_ts(t: Column | str) -> Column:
     millisecond time before 2001-09-09 has 12 digits and is therefore NULL.
     """
     t = _c(t)
-    digits = F.length(t.cast("string"))
+    digits = F.length(F.abs(t).cast("string"))
     return (
         F.when(digits == 13, F.timestamp_seconds(floor_div(t, 1000)))
         .when(digits == 19, F.timestamp_seconds(floor_div(t, 1_000_000_000)))

@@ -50,7 +50,6 @@ def read_symbol_master_file(spark: SparkSession, path: str) -> DataFrame:
         .option("sep", "|")
         .option("header", "true")
         .option("nullValue", "")
-        .option("na_filter", "false")
         .csv(path)
     )
     return df.withColumn("line_no", F.monotonically_increasing_id() + 1).select(

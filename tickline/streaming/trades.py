@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
 from tickline.operators import bars as B
+from tickline.sinks.batch_once import write_batch_once
 from tickline.sources.tables import read_table_stream
 
 
@@ -102,26 +103,31 @@ def minute_bars_result(
     return final.unionByName(missing)
 
 
-def start_dedup(spark: SparkSession, data_dir: str, out_root: str, delay: str = "1 hour", available_now=True):
-    """Each trade once, appended as it arrives.
+def start_dedup(spark: SparkSession, data_dir: str, out_root: str, available_now=True):
+    """Each trade once, appended as it arrives, in whatever order the files land.
 
-    Copies of a trade are identical, receipt time included, and the tape is
-    read in receipt order, so deduplicating by ``sequence`` within a
-    watermark on ``received_at`` catches every copy while the state keeps only
-    the last ``delay`` of sequences.
+    Copies of a trade are identical, receipt time included. Every micro-batch
+    drops its own copies and those of trades stored before, for which only
+    stored rows of the batch's span of receipt times are read. No trade is too
+    late to count, and a replayed batch is written once.
     """
     root = out_root.rstrip("/")
+    stored = f"{root}/trades_dedup"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["sequence"])
+        if batch_id > 0:
+            span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+            before = batch.sparkSession.read.schema(S.TRADE_SCHEMA).parquet(stored).where(F.col("batch_id") < batch_id)
+            before = before.where(F.col("received_at").between(span["first"], span["last"]))
+            new = new.join(before.select("sequence"), "sequence", "left_anti").select(*batch.columns)
+        write_batch_once(new, stored, batch_id)
+
     stream = read_table_stream(spark, data_dir, "equity_trades", S.TRADE_SCHEMA)
-    out = stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["sequence"])
-    w = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/trades_dedup")
-        .option("checkpointLocation", f"{root}/_checkpoints/trades_dedup")
-    )
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/trades_dedup")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def read_dedup(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.schema(S.TRADE_SCHEMA).parquet(f"{out_root.rstrip('/')}/trades_dedup")
+    return spark.read.schema(S.TRADE_SCHEMA).parquet(f"{out_root.rstrip('/')}/trades_dedup").drop("batch_id")
