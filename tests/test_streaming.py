@@ -57,13 +57,18 @@ def test_dedup_stream_restart(spark, small_dir, tmp_path):
     assert got == want
 
 
-def test_minute_bar_stream_equals_batch(spark, small_dir, tmp_path):
+def test_minute_bar_stream_equals_batch_for_files_in_any_order(spark, small_dir, tmp_path):
     from tickline.operators import bars as B
 
+    landing = tmp_path / "landing" / "equity_trades.parquet"
+    landing.mkdir(parents=True)
+    pq.write_table(pq.read_table(f"{small_dir}/equity_trades.parquet").sort_by("received_at"), tmp_path / "ordered.parquet")
     out = str(tmp_path / "out")
-    q = STR.start_minute_bars(spark, small_dir, out)
-    q.awaitTermination()
-    got = STR.minute_bars_result(spark, small_dir, out, STR.watermark_ms(q))
+    for p in reversed(split_file(str(tmp_path / "ordered.parquet"), str(tmp_path), 3)):
+        shutil.copy(p, landing / p.rsplit("/", 1)[1])
+        STR.start_minute_bars(spark, str(tmp_path / "landing"), out).awaitTermination()
+    got = STR.read_minute_bars(spark, out)
     trades = STR.kept_trades(spark.read.parquet(f"{small_dir}/equity_trades.parquet"), "4 hours")
     want = B.build_bars(trades, B.MINUTE_MS)
+    assert got.dtypes == want.dtypes
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())

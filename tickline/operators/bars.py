@@ -48,6 +48,11 @@ def _vwap(pv: str = "pv", volume: str = "volume"):
     return F.when(F.col(volume) != 0, F.col(pv).cast("double") / F.col(volume))
 
 
+def _window_start(width: int):
+    start = F.col("trade_time") - F.pmod(F.col("trade_time"), F.lit(width))
+    return F.timestamp_millis(start).alias("window_start")
+
+
 def bars_with_pv(trades: DataFrame, width: int | str) -> DataFrame:
     """Bars with the exact decimal sum of price times size kept as ``pv``.
 
@@ -58,8 +63,7 @@ def bars_with_pv(trades: DataFrame, width: int | str) -> DataFrame:
     if width == DAY:
         keys = [F.col("symbol"), C.session_date_ms("trade_time").alias("session_date")]
     else:
-        start = F.col("trade_time") - F.pmod(F.col("trade_time"), F.lit(int(width)))
-        keys = [F.col("symbol"), F.timestamp_millis(start).alias("window_start")]
+        keys = [F.col("symbol"), _window_start(int(width))]
     return t.groupBy(*keys).agg(*_bar_aggs())
 
 
@@ -70,7 +74,10 @@ def build_bars(trades: DataFrame, width: int | str) -> DataFrame:
     ``(trade_time, sequence)``; VWAP divides the exact decimal dollar volume
     by the volume. Intraday widths also report the mean trade size.
     """
-    b = bars_with_pv(trades, width)
+    return _reported(bars_with_pv(trades, width), width)
+
+
+def _reported(b: DataFrame, width: int | str) -> DataFrame:
     key = "session_date" if width == DAY else "window_start"
     cols = ["symbol", key, "open", "high", "low", "close", "volume", _vwap().alias("vwap"), "trades"]
     if width != DAY:
@@ -78,6 +85,27 @@ def build_bars(trades: DataFrame, width: int | str) -> DataFrame:
     return b.select(*cols)
 
 
+def partial_bars(trades: DataFrame, width: int) -> DataFrame:
+    """Bars of some of the trades, each trade given once, in a form that ``merge_bars`` can complete.
+
+    ``first`` and ``last`` are the places of the opening and closing trade in the order of all trades.
+    """
+    order = C.order_key("trade_time", "sequence")
+    return trades.groupBy("symbol", _window_start(width)).agg(*_bar_aggs(), F.min(order).alias("first"), F.max(order).alias("last"))
+
+
+def merge_bars(partial: DataFrame, width: int) -> DataFrame:
+    """The bars that ``build_bars`` gives for all trades behind the partial bars, in whatever order they were built."""
+    merged = partial.groupBy("symbol", "window_start").agg(
+        F.min_by("open", "first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last").alias("close"),
+        *[F.sum(c).alias(c) for c in ("volume", "pv", "trades")],
+    )
+    return _reported(merged, width)
+
+
 def session_totals(trades: DataFrame) -> DataFrame:
     """Day-to-date volume, VWAP and opening price on every minute bar.
 

@@ -97,9 +97,8 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute bars built continuously from the trade stream; the bars table once input is consumed."""
     use_utc(spark)
     out = workspace(spark, "stream-minute-bars")
-    q = STR.start_minute_bars(spark, data_dir, out, P.MAX_DELAY)
-    q.awaitTermination()
-    return STR.minute_bars_result(spark, data_dir, out, STR.watermark_ms(q), P.MAX_DELAY)
+    STR.start_minute_bars(spark, data_dir, out, P.MAX_DELAY).awaitTermination()
+    return STR.read_minute_bars(spark, out)
 
 
 def stream_dedup_trades(spark: SparkSession, data_dir: str) -> DataFrame:

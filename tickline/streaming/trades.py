@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.functions import columns as C
 from tickline.functions import schemas as S
 from tickline.operators import bars as B
 from tickline.sinks.batch_once import write_batch_once
@@ -24,107 +23,59 @@ def kept_trades(trades: DataFrame, max_delay: str) -> DataFrame:
     return trades.where(lag <= F.lit(_interval_ms(max_delay)))
 
 
+def _store_new(batch: DataFrame, stored: str, batch_id: int) -> None:
+    """Appends the batch's trades that no earlier batch has stored, each once.
+
+    Copies of a trade are identical, receipt time included, so only stored rows
+    of the batch's span of receipt times are read. A replayed batch is written once.
+    """
+    new = batch.dropDuplicates(["sequence"])
+    if batch_id > 0:
+        span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+        before = batch.sparkSession.read.schema(S.TRADE_SCHEMA).parquet(stored).where(F.col("batch_id") < batch_id)
+        before = before.where(F.col("received_at").between(span["first"], span["last"]) | F.col("received_at").isNull())
+        new = new.join(before.select("sequence"), "sequence", "left_anti").select(*batch.columns)
+    write_batch_once(new, stored, batch_id)
+
+
 def start_minute_bars(spark: SparkSession, data_dir: str, out_root: str, max_delay: str = "4 hours", available_now=True):
-    """Minute bars from the trade stream, written once final.
+    """Minute bars from the trade stream, in whatever order its files land.
 
     Trades later than ``max_delay`` are left out by their own lag, so the
-    result does not depend on batch timing. The event-time watermark trails
-    the newest trade by ``max_delay`` plus a minute, so a kept trade always
-    reaches an open window; repeated deliveries are dropped by sequence within
-    the watermark, which also bounds the dedup state. Bars are appended when
-    the watermark passes their end.
+    result does not depend on batch timing. Every micro-batch stores its new
+    trades and then the partial bars of just those; ``read_minute_bars``
+    merges them. A file that lands late adds to the bars it belongs to, and a
+    replayed batch is written once.
     """
     root = out_root.rstrip("/")
-    delay_ms = _interval_ms(max_delay) + 60_000
+    stored = f"{root}/minute_trades"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store_new(batch, stored, batch_id)
+        new = batch.sparkSession.read.schema(S.TRADE_SCHEMA).parquet(f"{stored}/batch_id={batch_id}")
+        write_batch_once(B.partial_bars(new, B.MINUTE_MS), f"{root}/minute_bars", batch_id)
+
     stream = kept_trades(read_table_stream(spark, data_dir, "equity_trades", S.TRADE_SCHEMA), max_delay)
-    t = stream.select("symbol", "trade_time", "price", "trade_size", "sequence").withColumn(
-        "event_ts", F.timestamp_millis("trade_time")
-    )
-    watermarked = t.withWatermark("event_ts", f"{delay_ms} milliseconds").dropDuplicates(["sequence", "event_ts"])
-    order = C.order_key("trade_time", "sequence")
-    bars = watermarked.groupBy("symbol", F.window("event_ts", "1 minute").alias("w")).agg(
-        F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.max_by("price", order).alias("close"),
-        F.sum("trade_size").alias("volume"),
-        F.sum(F.col("price") * F.col("trade_size")).alias("pv"),
-        F.count(F.lit(1)).alias("trades"),
-    )
-    out = bars.select(
-        "symbol",
-        F.col("w.start").alias("window_start"),
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        F.when(F.col("volume") != 0, F.col("pv").cast("double") / F.col("volume")).alias("vwap"),
-        "trades",
-        (F.col("volume") / F.col("trades")).alias("avg_trade_size"),
-    )
-    w = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", f"{root}/minute_bars")
-        .option("checkpointLocation", f"{root}/_checkpoints/minute_bars")
-    )
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/minute_bars")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
-def watermark_ms(query) -> int:
-    """The event-time watermark a finished stream reached, in epoch ms (0 if none)."""
-    import datetime as dt
-
-    progress = query.lastProgress or {}
-    text = (progress.get("eventTime") or {}).get("watermark")
-    if not text:
-        return 0
-    when = dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
-    return int(when.timestamp() * 1000)
-
-
-def minute_bars_result(
-    spark: SparkSession, data_dir: str, out_root: str, watermark: int, max_delay: str = "4 hours"
-) -> DataFrame:
-    """The bars table once the input is exhausted.
-
-    Windows the watermark has passed are already in the table. Windows still
-    open when the input ends (those ending after ``watermark``) are built from
-    the kept trades of that tail, which is what the stream emits once later
-    data moves the watermark past them.
-    """
-    root = out_root.rstrip("/")
-    final = spark.read.parquet(f"{root}/minute_bars")
-    trades = kept_trades(spark.read.parquet(f"{data_dir.rstrip('/')}/equity_trades.parquet"), max_delay)
-    tail = B.build_bars(trades.where(F.col("trade_time") >= F.lit(watermark - B.MINUTE_MS)), B.MINUTE_MS)
-    missing = tail.join(final.select("symbol", "window_start"), ["symbol", "window_start"], "left_anti")
-    return final.unionByName(missing)
+def read_minute_bars(spark: SparkSession, out_root: str) -> DataFrame:
+    """The bars of all trades that the stream has taken in so far."""
+    return B.merge_bars(spark.read.parquet(f"{out_root.rstrip('/')}/minute_bars"), B.MINUTE_MS)
 
 
 def start_dedup(spark: SparkSession, data_dir: str, out_root: str, available_now=True):
     """Each trade once, appended as it arrives, in whatever order the files land.
 
-    Copies of a trade are identical, receipt time included. Every micro-batch
-    drops its own copies and those of trades stored before, for which only
-    stored rows of the batch's span of receipt times are read. No trade is too
-    late to count, and a replayed batch is written once.
+    No trade is too late to count, and none is written twice.
     """
     root = out_root.rstrip("/")
     stored = f"{root}/trades_dedup"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["sequence"])
-        if batch_id > 0:
-            span = batch.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
-            before = batch.sparkSession.read.schema(S.TRADE_SCHEMA).parquet(stored).where(F.col("batch_id") < batch_id)
-            before = before.where(F.col("received_at").between(span["first"], span["last"]))
-            new = new.join(before.select("sequence"), "sequence", "left_anti").select(*batch.columns)
-        write_batch_once(new, stored, batch_id)
-
     stream = read_table_stream(spark, data_dir, "equity_trades", S.TRADE_SCHEMA)
-    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/trades_dedup")
+    w = stream.writeStream.foreachBatch(lambda batch, batch_id: _store_new(batch, stored, batch_id))
+    w = w.option("checkpointLocation", f"{root}/_checkpoints/trades_dedup")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
