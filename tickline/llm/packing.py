@@ -12,6 +12,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +112,7 @@ def differencing(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
         a, b = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
         both = max(0, len(a) + len(b) - windows)
         met = [(x + y, p + q) for (x, p), (y, q) in zip(a[len(a) - both :], reversed(b[len(b) - both :]), strict=True)]
-        merged = sorted(a[: len(a) - both] + met + b[: len(b) - both], key=lambda w: -w[0])
+        merged = sorted(a[: len(a) - both] + met + b[: len(b) - both], key=itemgetter(0), reverse=True)
         least = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (least - merged[0][0], tie, merged))
     return heap[0][2] if heap else []
