@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickline.operators import history as H
-from tickline.plans.history import latest_requests
+from tickline.plans.history import request_outcomes
 from tickline.sources.fetch import fetch_pages
 
 JAN2 = dt.date(2024, 1, 2)
@@ -40,5 +40,5 @@ def test_fetch_pages_lands_answers_and_failures(spark, tmp_path):
     assert [b.t for b in aa] == [T0, T0 + 60_000] and aa[1].vw is None and aa[0].n == 7
     rows = H.normalize_history(pages, "2024-03-16 00:00:00")
     assert rows.where(F.col("symbol") == "AA").count() == 2 and rows.count() == 4
-    errors = {r.ticker: r.error for r in latest_requests(pages).collect()}
+    errors = {r.ticker: r.error for r in request_outcomes(pages, pages).collect()}
     assert errors["CC"].startswith("ConnectionError") and errors["AA"] is None

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,3 +224,35 @@ def schema_drift(decoded: DataFrame, feed: str) -> DataFrame:
         .groupBy("feed", "unknown_key")
         .agg(F.count(F.lit(1)).alias("events"), F.min("received_at").alias("first_seen"))
     )
+
+
+def feed_outages(frames: dict[str, DataFrame], max_gap: float = 60.0) -> DataFrame:
+    """Stretches of more than ``max_gap`` seconds in which a feed received no frame, within a UTC date.
+
+    ``frames`` maps each feed to its frames. No such stretch fits into a span of
+    ``max_gap`` seconds, so the first and last receipt of each span are enough to find them
+    all, and to tell whether another feed had a frame within one. A date's
+    window therefore holds two times per span and feed, however many frames came.
+    """
+    span = F.lit(round(max_gap * 1_000_000))
+    seen = None
+    for feed, df in frames.items():
+        t = df.where(F.col("received_at").isNotNull()).select(F.lit(feed).alias("feed"), F.unix_micros("received_at").alias("t"))
+        seen = t if seen is None else seen.unionByName(t)
+    day = F.floor(F.col("t") / F.lit(86_400_000_000)).alias("day")
+    spans = seen.groupBy("feed", day, F.floor(F.col("t") / span).alias("span")).agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    edges = spans.select("feed", "day", F.explode(F.array_distinct(F.array("first", "last"))).alias("t"))
+    later = Window.partitionBy("day").orderBy(-F.col("t")).rangeBetween(Window.unboundedPreceding, -1)
+    following = edges.select("feed", "t", *[F.min(F.when(F.col("feed") == f, F.col("t"))).over(later).alias(f"next_{f}") for f in frames])
+    until = F.coalesce(*[F.when(F.col("feed") == f, F.col(f"next_{f}")) for f in frames])
+    silent = sum(
+        (((F.col("feed") != f) & (F.col(f"next_{f}").isNull() | (F.col(f"next_{f}") >= F.col("until")))).cast("int") for f in frames),
+        F.lit(0),
+    )
+    return following.withColumn("until", until).where(F.col("until") - F.col("t") > span).select(
+        "feed",
+        F.timestamp_micros("t").alias("silent_from"),
+        F.timestamp_micros("until").alias("silent_until"),
+        ((F.col("until") - F.col("t")) / F.lit(1_000_000)).alias("silent_s"),
+        silent.alias("other_feeds_silent"),
+    )

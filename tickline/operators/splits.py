@@ -58,16 +58,19 @@ def split_affected(splits: DataFrame, universe: DataFrame, since, as_of) -> Data
     return per_ticker.join(universe.select("ticker").distinct(), "ticker", "inner")
 
 
-def split_factors(splits: DataFrame, as_of) -> DataFrame:
+def split_factors(splits: DataFrame, as_of, after=None) -> DataFrame:
     """Per ticker, date intervals with the cumulative price factor as of ``as_of``.
 
     For splits on dates E1 < ... < Ek the intervals are (NULL, E1), [E1, E2),
     ..., [Ek, NULL); a bar dated d gets the product of split_from / split_to
     over splits dated after d, so the last interval has factor 1. ``num`` and
     ``den`` hold the products of split_from and split_to, so a volume can be
-    divided by the factor as an exact quotient.
+    divided by the factor as an exact quotient. With ``after``, only splits
+    executed after that date count.
     """
     counted = valid_splits(splits).where(F.col("execution_date") <= F.lit(as_of).cast("date"))
+    if after is not None:
+        counted = counted.where(F.col("execution_date") > F.lit(after).cast("date"))
     per_date = counted.groupBy("ticker", "execution_date").agg(
         F.product("split_from").alias("_from"), F.product("split_to").alias("_to")
     )
@@ -118,6 +121,24 @@ def attach_factor(bars: DataFrame, factors: DataFrame, date_col: str, symbol_col
     )
 
 
+def restate_history(history: DataFrame, factors: DataFrame) -> DataFrame:
+    """History rows with prices times and volumes over their session date's factor; other columns as stored."""
+    j = attach_factor(history.withColumn("_d", C.session_date_ms("time_end")), factors, "_d")
+    split = F.col("num") != F.col("den")
+    prices = {"opening_price", "tick_vwap", "tick_open", "tick_close", "tick_high", "tick_low", "vwap"}
+    volumes = {"tick_volume", "total_volume", "avg_trade_size"}
+
+    def restated(name: str):
+        c = F.col(name)
+        if name in prices:
+            return (c * F.col("factor")).alias(name)
+        if name in volumes:
+            return F.when(split, C.truncate_to_long(c * F.col("den") / F.col("num"))).otherwise(c).alias(name)
+        return c
+
+    return j.select(*[restated(name) for name in history.columns])
+
+
 def adjust_daily_bars(day_bars: DataFrame, factors: DataFrame) -> DataFrame:
     """Daily trade bars restated for splits: prices times factor, volume over factor."""
     withf = attach_factor(day_bars, factors, "session_date")

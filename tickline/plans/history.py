@@ -1,9 +1,9 @@
 """Registered queries and jobs over the minute history.
 
-Jobs that change the history table work on a ``HistoryTable`` in the shared
-checkpoint folder. For the registered queries the existing history table
-(``minute_history``) is registered into a new table in place, without a
-copy, so every run starts from the table as it stands.
+Jobs that change the history table take its home, a folder that lasts between
+runs and holds the table, its load log and the rows that jobs stage. A new
+table starts with the landed ``minute_history``, registered in place without a
+copy. The functions of (spark, data_dir) run a job in a new home.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
@@ -23,12 +24,12 @@ from tickline.operators import splits as SP
 from tickline.operators.common import keep_keys, sequence_numbers
 from tickline.plans import params as P
 from tickline.plans.securities import universe
-from tickline.session import use_utc, workspace
+from tickline.session import path_exists, use_utc, workspace
 from tickline.sinks.history_table import HistoryTable, read_written
 from tickline.sources.tables import read_table, table_path
 
-# Largest number of distinct slices attached to every ticker as a literal list.
-SLICE_LIMIT = 10_000
+# Most distinct slices that are attached to every ticker as a literal list; more are joined.
+LITERAL_SLICES = 1_000
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,33 +51,46 @@ def fresh_history(spark: SparkSession, data_dir: str, as_of, save_date, tickers:
     return H.normalize_history(pages_for(spark, data_dir, wanted), save_date, factors=factors)
 
 
-def open_table(spark: SparkSession, data_dir: str, out: str) -> HistoryTable:
-    """A history table under ``out`` holding the landed minute history as it stands."""
-    table = HistoryTable(spark, f"{out}/stockdata_hist")
-    table.register_folder(table_path(data_dir, "minute_history"))
+def open_table(spark: SparkSession, data_dir: str, home: str) -> HistoryTable:
+    """The history table in ``home``; a new one starts with the landed minute history as it stands."""
+    table = HistoryTable(spark, f"{home}/stockdata_hist")
+    if table.version() == 0:
+        table.register_folder(table_path(data_dir, "minute_history"))
     return table
 
 
+def stage_path(home: str, what: str) -> str:
+    """A new folder for rows that one run of a job stages."""
+    return f"{home}/_stage/{what}-{uuid.uuid4().hex}"
+
+
 def job_universe(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """The active universe written once into a job's folder and read back.
+    """The active universe written once into the job's home and read back.
 
     A load uses the universe several times (pages to read, requests to log);
     reading the written tickers keeps the detail responses from being parsed
     again for each use.
     """
-    path = f"{out}/_stage/universe"
+    path = stage_path(out, "universe")
     universe(spark, data_dir).write.parquet(path)
     return spark.read.parquet(path)
 
 
-def latest_requests(pages: DataFrame) -> DataFrame:
-    """One request per (ticker, slice) from its latest page, with the page's error if it failed."""
-    latest = H.latest_pages(pages)
-    return latest.select(
+def request_outcomes(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Load-log rows of (ticker, slice_from, slice_to) requests.
+
+    The error is that of the request's latest page, NULL if the page is OK and
+    'NO_PAGE' if none has landed, so that a resumed load asks for it again.
+    """
+    key = ["ticker", "slice_from", "slice_to"]
+    latest = H.latest_pages(pages).select(
+        *key, F.when(F.col("status") != "OK", F.coalesce("error", "status")).alias("error"), F.lit(True).alias("_landed")
+    )
+    return requests.select(*key).join(latest, key, "left").select(
         "ticker",
         F.col("slice_from").alias("start_date"),
         F.col("slice_to").alias("end_date"),
-        F.when(F.col("status") != "OK", F.coalesce("error", "status")).alias("error"),
+        F.when(F.col("_landed"), F.col("error")).otherwise(F.lit("NO_PAGE")).alias("error"),
     )
 
 
@@ -122,15 +136,17 @@ def load(
     Staging is the fetch step: the rows are computed from the landed pages
     once and written, which also cuts their lineage before the table write.
     Rows that are already staged are passed with their ``fetch_s`` and are
-    written to the table as they are. Log rows are numbered after
-    ``seq_start``. Returns the folder holding exactly the rows written and
-    the number of requests logged.
+    written to the table as they are. The first load into a table with
+    registered folders lays these out too; later ones compact only the
+    partitions they wrote into. Log rows are numbered after ``seq_start``.
+    Returns the folder holding exactly the rows written and the number of
+    requests logged.
     """
     spark = table.spark
     run = run or f"run-{uuid.uuid4().hex[:8]}"
     t0 = time.monotonic()
     if fetch_s is None:
-        stage = f"{out}/_stage/{uuid.uuid4().hex}"
+        stage = stage_path(out, "load")
         fresh.select(*S.HISTORY_NAMES).write.parquet(stage)
         staged = spark.read.schema(S.HISTORY_SCHEMA).parquet(stage)
         fetch_s = time.monotonic() - t0
@@ -141,7 +157,8 @@ def load(
         folder, written = table.overwrite(staged)
     else:
         folder, written = table.append(staged)
-    table.compact({(e["month"], e["bucket"]) for e in written})
+    registered = any(e.get("unpartitioned") for e in table.entries())
+    table.compact(None if registered else {(e["month"], e["bucket"]) for e in written})
     t2 = time.monotonic()
     logged = write_log(requests, f"{out}/load_log", run, target, fetch_s, t2 - t1, seq_start)
     return folder, logged
@@ -159,23 +176,31 @@ def normalize_history_auto_epoch(spark: SparkSession, data_dir: str) -> DataFram
     return H.normalize_history(read_table(spark, data_dir, "bar_pages"), P.SAVE_DATE, epoch="auto")
 
 
+def load_universe(
+    spark: SparkSession, data_dir: str, home: str, mode: str, as_of=P.AS_OF, save_date=P.SAVE_DATE
+) -> tuple[HistoryTable, str]:
+    """Loads the landed pages of every active ticker into the table in ``home``.
+
+    Logs every active ticker with every slice that pages have landed for.
+    Returns the table and the folder of the rows written.
+    """
+    table = open_table(spark, data_dir, home)
+    act = job_universe(spark, data_dir, home)
+    pages = pages_for(spark, data_dir, act)
+    requests = request_outcomes(attach_slices(act, read_table(spark, data_dir, "bar_pages")), pages)
+    folder, _ = load(table, fresh_history(spark, data_dir, as_of, save_date, act), requests, home, mode=mode)
+    return table, folder
+
+
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends split-adjusted history of the active universe; returns the appended rows."""
-    out = workspace(spark, "backfill-history")
-    table = open_table(spark, data_dir, out)
-    act = job_universe(spark, data_dir, out)
-    fresh = fresh_history(spark, data_dir, P.AS_OF, P.SAVE_DATE, act)
-    folder, _ = load(table, fresh, latest_requests(pages_for(spark, data_dir, act)), out)
+    _, folder = load_universe(spark, data_dir, workspace(spark, "backfill-history"), "append")
     return read_written(spark, folder)
 
 
 def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empties the history table and reloads it whole; returns the table after the job."""
-    out = workspace(spark, "reload-history")
-    table = open_table(spark, data_dir, out)
-    act = job_universe(spark, data_dir, out)
-    fresh = fresh_history(spark, data_dir, P.AS_OF, P.SAVE_DATE, act)
-    load(table, fresh, latest_requests(pages_for(spark, data_dir, act)), out, mode="overwrite")
+    table, _ = load_universe(spark, data_dir, workspace(spark, "reload-history"), "overwrite")
     return table.read()
 
 
@@ -184,20 +209,21 @@ def backfill_range_job(
 ) -> list[str]:
     """Loads a date range slice by slice, logging each ticker and slice; compacts after each.
 
-    Fresh rows are staged once, partitioned by session month, so each slice
-    reads only its months and goes to the table without a second staging;
-    the staging time is shared evenly among the slices. A request fails when
-    a latest page overlapping its slice failed; its other bars still load.
+    Fresh rows of the range are staged once, partitioned by session month, so
+    each slice reads only its months and goes to the table without a second
+    staging; the staging time is shared evenly among the slices. A request
+    fails when a latest page overlapping its slice failed, though its other
+    bars still load, or when no page overlaps it ('NO_PAGE').
     """
     table = open_table(spark, data_dir, out)
     act = job_universe(spark, data_dir, out)
-    stage = f"{out}/_stage/range-{uuid.uuid4().hex}"
+    stage = stage_path(out, "range")
     d = C.session_date_ms("time_end")
     slices = H.plan_slices(start_date, end_date, n)
     t0 = time.monotonic()
-    fresh = fresh_history(spark, data_dir, as_of, save_date, act)
+    fresh = fresh_history(spark, data_dir, as_of, save_date, act).where(d.between(F.lit(slices[0][1]), F.lit(slices[-1][2])))
     fresh.withColumn("session_month", F.trunc(d, "month")).write.partitionBy("session_month").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(T.StructType([*S.HISTORY_SCHEMA, T.StructField("session_month", T.DateType())])).parquet(stage)
     fetch_s = (time.monotonic() - t0) / max(1, len(slices))
     latest = H.latest_pages(pages_for(spark, data_dir, act)).select("ticker", "slice_from", "slice_to", "status", "error")
     run = f"range-{uuid.uuid4().hex[:8]}"
@@ -208,11 +234,14 @@ def backfill_range_job(
             d.between(F.lit(lo), F.lit(hi))
         )
         overlap = latest.where((F.col("slice_from") <= F.lit(hi)) & (F.col("slice_to") >= F.lit(lo)))
-        failed = overlap.groupBy("ticker").agg(
-            F.max(F.when(F.col("status") != "OK", F.coalesce("error", "status"))).alias("error")
+        outcome = overlap.groupBy("ticker").agg(
+            F.max(F.when(F.col("status") != "OK", F.coalesce("error", "status"))).alias("error"), F.lit(True).alias("_landed")
         )
-        requests = act.join(failed, "ticker", "left").select(
-            "ticker", F.lit(lo).alias("start_date"), F.lit(hi).alias("end_date"), "error"
+        requests = act.join(outcome, "ticker", "left").select(
+            "ticker",
+            F.lit(lo).alias("start_date"),
+            F.lit(hi).alias("end_date"),
+            F.when(F.col("_landed"), F.col("error")).otherwise(F.lit("NO_PAGE")).alias("error"),
         )
         folder, n_logged = load(
             table, rows.select(*S.HISTORY_NAMES), requests, out, run=run, fetch_s=fetch_s, seq_start=logged
@@ -239,25 +268,29 @@ def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.plan_backfill(universe(spark, data_dir), P.BACKFILL_START, P.BACKFILL_END, P.BACKFILL_SLICES)
 
 
-def attach_slices(tickers: DataFrame, slices: DataFrame, limit: int = SLICE_LIMIT) -> DataFrame:
-    """Every ticker with every (slice_from, slice_to) of a short slice list.
+def attach_slices(tickers: DataFrame, slices: DataFrame, literal: int = LITERAL_SLICES) -> DataFrame:
+    """Every ticker with every distinct (slice_from, slice_to) of ``slices``.
 
-    Slices are few by nature (a backfill plan's date ranges), so they are
-    checked against ``limit`` and attached to each ticker as a literal list,
-    which keeps the plan a projection instead of a product join.
+    The pairs themselves are the result: one request each. Up to ``literal``
+    slices, as a backfill plan has, are attached to each ticker as a list,
+    which keeps the plan a projection; more are joined.
     """
-    rows = slices.select("slice_from", "slice_to").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct slices")
-    if not rows:
-        return tickers.select("ticker", F.lit(None).cast("date").alias("slice_from"), F.lit(None).cast("date").alias("slice_to")).limit(0)
-    lit = F.array(*[F.struct(F.lit(r[0]).alias("slice_from"), F.lit(r[1]).alias("slice_to")) for r in rows])
-    return tickers.select("ticker", F.explode(lit).alias("s")).select("ticker", "s.slice_from", "s.slice_to")
-
-
-def pending(spark: SparkSession, data_dir: str, target: str = P.HISTORY_TARGET, slices: list | None = None) -> DataFrame:
+    distinct = slices.select("slice_from", "slice_to").distinct()
+    rows = distinct.limit(literal + 1).collect()
+    if not 0 < len(rows) <= literal:
+        return tickers.select("ticker").crossJoin(distinct)
+    listed = F.array(*[F.struct(F.lit(r[0]).alias("slice_from"), F.lit(r[1]).alias("slice_to")) for r in rows])
+    return tickers.select("ticker", F.explode(listed).alias("s")).select("ticker", "s.slice_from", "s.slice_to")
+
+
+def pending(
+    spark: SparkSession, data_dir: str, home: str | None = None, target: str = P.HISTORY_TARGET, slices: list | None = None
+) -> DataFrame:
+    """Requests of active tickers that no run has loaded, by the landed load log and the one in ``home``."""
     use_utc(spark)
-    log = read_table(spark, data_dir, "load_log")
+    log = read_table(spark, data_dir, "load_log").select("target", "ticker", "start_date", "end_date", "error")
+    if home is not None and path_exists(spark, f"{home}/load_log"):
+        log = log.unionByName(spark.read.parquet(f"{home}/load_log").select(*log.columns))
     if slices is None:
         slice_df = log.where(F.col("target") == target).select(
             F.col("start_date").alias("slice_from"), F.col("end_date").alias("slice_to")
@@ -268,36 +301,25 @@ def pending(spark: SparkSession, data_dir: str, target: str = P.HISTORY_TARGET,
     return AU.pending_requests(requests, log, target)
 
 
-def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests no run has loaded; loads exactly those under a new run id and returns the list."""
-    todo = pending(spark, data_dir)
-    out = workspace(spark, "resume-backfill")
-    todo_path = f"{out}/pending"
-    todo.write.parquet(todo_path)
+def resume_backfill_job(spark: SparkSession, data_dir: str, home: str, as_of=P.AS_OF, save_date=P.SAVE_DATE) -> DataFrame:
+    """Loads exactly the requests no run has loaded, under a new run id; returns them."""
+    todo_path = stage_path(home, "pending")
+    pending(spark, data_dir, home).write.parquet(todo_path)
     todo = spark.read.parquet(todo_path)
-    table = open_table(spark, data_dir, out)
+    table = open_table(spark, data_dir, home)
     pages = pages_for(spark, data_dir, todo.select("ticker"))
     pages = pages.join(todo.select("ticker", "slice_from", "slice_to"), ["ticker", "slice_from", "slice_to"], "left_semi")
-    rows = H.normalize_history(
-        pages, P.SAVE_DATE, factors=SP.split_factors(read_table(spark, data_dir, "split_events"), P.AS_OF)
-    )
-    landed = latest_requests(pages).select(
-        "ticker",
-        F.col("start_date").alias("slice_from"),
-        F.col("end_date").alias("slice_to"),
-        "error",
-        F.lit(True).alias("_landed"),
-    )
-    requests = todo.join(landed, ["ticker", "slice_from", "slice_to"], "left").select(
-        "ticker",
-        F.col("slice_from").alias("start_date"),
-        F.col("slice_to").alias("end_date"),
-        F.when(F.col("_landed").isNull(), F.lit("NO_PAGE")).otherwise(F.col("error")).alias("error"),
-    )
-    load(table, rows, requests, out, run=f"resume-{uuid.uuid4().hex[:8]}")
+    factors = SP.split_factors(read_table(spark, data_dir, "split_events"), as_of)
+    rows = H.normalize_history(pages, save_date, factors=factors)
+    load(table, rows, request_outcomes(todo, pages), home, run=f"resume-{uuid.uuid4().hex[:8]}")
     return todo
 
 
+def resume_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests no run has loaded; loads exactly those under a new run id and returns the list."""
+    return resume_backfill_job(spark, data_dir, workspace(spark, "resume-backfill"))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Progress, failures and mean times per backfill run and target."""
     return AU.load_audit(read_table(spark, data_dir, "load_log"))

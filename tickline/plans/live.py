@@ -54,6 +54,12 @@ def ingest_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return SF.ingest_report(spark, out, FEEDS)
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a feed fell silent for over a minute, and how many of the others were silent too."""
+    use_utc(spark)
+    return FD.feed_outages({feed: frames(spark, data_dir, feed) for feed in FEEDS})
+
+
 def store_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish normalized records as JSON, drain them into the tables; staged vs stored counts."""
     use_utc(spark)
@@ -331,3 +337,14 @@ SELECT pair, CAST(epoch_ms(mi) AS DATE) AS day, epoch_ms(min(mi)) AS first_minut
        count(*) AS minutes_with_bars, ((max(mi) - min(mi)) // 60000 + 1 - count(*))::BIGINT AS missing_minutes
 FROM m GROUP BY 1, 2
 """
+
+FEED_OUTAGES_SQL = """
+WITH f AS (SELECT 'stocks' AS feed, received_at AS t FROM stock_frames
+           UNION SELECT 'crypto', received_at FROM crypto_frames UNION SELECT 'options', received_at FROM option_frames),
+g AS (SELECT feed, t AS a, lead(t) OVER (PARTITION BY feed, CAST(timezone('UTC', t) AS DATE) ORDER BY t) AS b FROM f),
+o AS (SELECT * FROM g WHERE b - a > INTERVAL 60 SECOND),
+n AS (SELECT o.feed, o.a, count(DISTINCT f.feed) AS active FROM o JOIN f ON f.feed <> o.feed AND f.t > o.a AND f.t < o.b GROUP BY 1, 2)
+SELECT o.feed, timezone('UTC', o.a) AS silent_from, timezone('UTC', o.b) AS silent_until,
+       (epoch_us(o.b) - epoch_us(o.a)) / 1e6 AS silent_s, (2 - coalesce(n.active, 0))::INTEGER AS other_feeds_silent
+FROM o LEFT JOIN n ON n.feed = o.feed AND n.a = o.a
+"""

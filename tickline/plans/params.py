@@ -7,6 +7,7 @@ splits since 2024-03-02.
 """
 
 SAVE_DATE = "2024-03-16 00:00:00"
+ADJUSTED_ON = "2024-03-01"
 AS_OF = "2024-03-15"
 SINCE = "2024-03-02"
 BACKFILL_START = "2021-01-01"

@@ -69,3 +69,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def workspace(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

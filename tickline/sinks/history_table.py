@@ -11,10 +11,10 @@ of a few symbols, so the symbol bucket keeps it to 1/N of the table instead of
 every month; the month keeps date-range reads pruned.
 
 Every write goes to a new folder; a commit then writes the next numbered
-snapshot, the list of partition folders that make up the table. Creating that
-file fails if it already exists, so two writers cannot both commit, and a
-reader that picks a snapshot sees exactly one version of the table, never a
-mix of old and new folders. Superseded folders are left in place for readers
+snapshot, the list of partition folders that make up the table. It is written
+under a temporary name and then renamed, which fails if the snapshot already
+exists: two writers cannot both commit, and a reader that picks a snapshot sees
+exactly one whole version of the table, never a mix of old and new folders. Superseded folders are left in place for readers
 of older snapshots; nothing here deletes data. An existing Parquet folder can
 be registered as an unpartitioned entry without copying; the next rewrite of
 the partitions it may hold lays it out.
@@ -113,14 +113,18 @@ class HistoryTable:
             }
         ).encode("utf-8")
         target = self._path(f"{self._snapshot_dir()}/{v:020d}.json")
-        try:
-            out = self._fs.create(target, False)
-        except Exception as exc:
-            raise ConcurrentCommitError(f"version {v} was committed by another writer") from exc
+        written = self._path(f"{self._snapshot_dir()}/_{v:020d}-{uuid.uuid4().hex}")
+        out = self._fs.create(written, False)
         try:
             out.write(bytearray(body))
         finally:
             out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        keep_existing = self.spark.sparkContext._gateway.new_array(getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+        try:
+            files.rename(written, target, keep_existing)
+        except Exception as exc:
+            raise ConcurrentCommitError(f"version {v} was committed by another writer") from exc
         return v
 
     # Reading
@@ -224,7 +228,7 @@ class HistoryTable:
         current = self.entries(base)
         buckets = self.buckets_of(symbols)
         touched = [e for e in current if e.get("bucket") is None or e["bucket"] in buckets]
-        keep = [e for e in current if e not in touched]
+        keep = [e for e in current if e.get("bucket") is not None and e["bucket"] not in buckets]
         survivors = drop_keys(self._read_paths([e["path"] for e in touched]), "symbol", symbols, "symbol")
         folder, new = self.write_rows(survivors.unionByName(fresh.select(*S.HISTORY_NAMES)))
         self._commit(keep + new, base, "replace_symbols")
@@ -258,7 +262,8 @@ class HistoryTable:
             ]
         if not chosen:
             return 0
-        keep = [e for e in current if e not in chosen]
+        merged = {e["path"] for e in chosen}
+        keep = [e for e in current if e["path"] not in merged]
         _, new = self.write_rows(self._read_paths([e["path"] for e in chosen]))
         self._commit(keep + new, base, "compact")
         return len(chosen)
@@ -276,4 +281,4 @@ def _matches(entry: dict, buckets: set[int] | None, months: set[str] | None) ->
 
 def read_written(spark: SparkSession, folder: str) -> DataFrame:
     """Rows written to one folder by ``write_rows`` (for example, the rows a load appended)."""
-    return spark.read.parquet(folder).select(*S.HISTORY_NAMES)
+    return spark.read.schema(S.HISTORY_SCHEMA).parquet(folder).select(*S.HISTORY_NAMES)

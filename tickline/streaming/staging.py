@@ -71,7 +71,8 @@ def stage_and_store(spark: SparkSession, data_dir: str, out_root: str, save_date
         staged = spark.read.text(p["staged"]).select(F.lit(1).alias("st"), F.lit(0).alias("so"))
         schema = S.TABLE_SCHEMAS[S.FEEDS[feed]["table"]]
         stored = spark.read.schema(schema).parquet(p["table"]).select(F.lit(0).alias("st"), F.lit(1).alias("so"))
-        tagged = staged.unionByName(stored).withColumn("feed", F.lit(feed))
+        none = spark.range(1).select(F.lit(0).alias("st"), F.lit(0).alias("so"))
+        tagged = staged.unionByName(stored).unionByName(none).withColumn("feed", F.lit(feed))
         parts = tagged if parts is None else parts.unionByName(tagged)
     return parts.groupBy("feed").agg(
         F.sum("st").cast("long").alias("staged_records"), F.sum("so").cast("long").alias("stored_rows")
