@@ -1,8 +1,8 @@
 """Removal of passages of several lines that repeat across documents.
 
-A document is cut into chunks of lines where a rolling hash over neighbouring
-lines has a local minimum. The cuts depend only on the lines around them, so a
-shared passage is cut alike wherever it stands, whatever was put before it.
+Every line is matched together with the next one, so a shared passage of two
+lines or more is found wherever it stands and whatever surrounds it. Repeated
+pairs that overlap join into one passage.
 """
 
 from __future__ import annotations
@@ -12,59 +12,48 @@ from pyspark.sql import functions as F
 
 from tickline.llm.common import hold, renamed, restored, staged
 
-# A chunk is kept as one bigint: its first line's index above these bits, the index after its last line in them.
+# A pair is kept as one bigint: its first line's index above these bits, its last line's in them.
 END_BITS = 32
 
 
-def _start(chunk: Column) -> Column:
-    return F.shiftright(chunk, END_BITS).cast("int")
+def _start(pair: Column) -> Column:
+    return F.shiftright(pair, END_BITS).cast("int")
 
 
-def _lines(lines: Column, chunk: Column) -> Column:
-    length = (chunk.bitwiseAND(F.lit((1 << END_BITS) - 1)) - F.shiftright(chunk, END_BITS)).cast("int")
-    return F.slice(lines, _start(chunk), length)
+def _end(pair: Column) -> Column:
+    return pair.bitwiseAND(F.lit((1 << END_BITS) - 1)).cast("int")
 
 
-def chunked(docs: DataFrame, id_col: str, text_col: str, *keep: str) -> DataFrame:
-    """``keep``, ``id``, ``version``, ``lines`` and ``chunks`` for every row of ``docs``.
+def _split(docs: DataFrame, text: Column, *keep: str) -> DataFrame:
+    """``keep``, the text's ``lines``, and ``solid``: the indexes of those that aren't blank."""
+    split = hold(docs, *keep, lines=F.split(text, "\n", -1))
+    numbered = F.transform("lines", lambda x, i: F.when(x.rlike(r"\S"), i))
+    return hold(split, *keep, "lines", solid=F.filter(numbered, lambda i: i.isNotNull()))
+
+
+def line_pairs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per line that isn't blank and the next such line: ``id``, ``version``, ``pair``, ``body``, ``hash``.
 
     ``version`` is the text's hash, which tells rows with one id and different
-    texts apart. ``chunks`` are the spans of lines, in order. A chunk starts
-    at the first line and at each line whose rolling hash (with the line after
-    it) is below that of the line before and not above that of the line after;
-    the second line and the last start none. So every chunk has two lines or more unless the text has only one.
+    texts apart. ``body`` is the text from the one line to the other, blank lines between them included.
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
-    split = hold(docs.select(*keep, F.col(f"`{id_col}`").alias("id"), text.alias("text")), *keep, "id", version=F.xxhash64("text"), lines=F.split("text", "\n", -1))
-    hashed = hold(split, *keep, "id", "version", "lines", hashes=F.transform("lines", lambda x: F.xxhash64(x)))
-    nothing = F.lit(None).cast("bigint")
-    after = F.concat(F.slice("hashes", F.lit(2), F.size("hashes")), F.array(nothing))
-    rolled = hold(hashed, *keep, "id", "version", "lines", rolling=F.zip_with("hashes", after, lambda a, b: F.xxhash64(a, b)))
-    here = F.col("rolling")
-    lowest = lambda x, i: (i == 0) | ((i > 1) & (x < F.get(here, i - 1)) & (x <= F.get(here, i + 1)))
-    marks = F.transform(here, lambda x, i: F.when(lowest(x, i), i.cast("bigint") + 1))
-    cut = hold(rolled, *keep, "id", "version", "lines", starts=F.filter(marks, lambda x: x.isNotNull()))
-    ends = F.concat(F.slice("starts", F.lit(2), F.size("starts")), F.array(F.size("lines").cast("bigint") + 1))
-    return hold(
-        cut, *keep, "id", "version", "lines", chunks=F.zip_with("starts", ends, lambda s, e: F.shiftleft(s, END_BITS) + e)
-    )
-
-
-def _candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per chunk of two lines or more that isn't blank: ``id``, ``version``, ``chunk``, ``body``, ``hash``."""
-    texts = F.transform("chunks", lambda c: F.struct(c.alias("chunk"), F.array_join(_lines(F.col("lines"), c), "\n").alias("body")))
-    rows = chunked(docs, id_col, text_col).select("id", "version", F.inline(texts))
-    return rows.where(F.col("body").contains("\n") & F.col("body").rlike(r"\S")).withColumn("hash", F.xxhash64("body"))
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), text.alias("text"), F.xxhash64(text).alias("version")).where(F.col("text").contains("\n"))
+    split = _split(rows, F.col("text"), "id", "version").where(F.size("solid") > 1)
+    body = lambda a, b: F.array_join(F.slice("lines", a + 1, b - a + 1), "\n")
+    pair = lambda a, b: F.struct((F.shiftleft(a.cast("bigint"), END_BITS) + b).alias("pair"), body(a, b).alias("body"))
+    pairs = F.zip_with(F.slice("solid", F.lit(1), F.size("solid") - 1), F.slice("solid", F.lit(2), F.size("solid") - 1), pair)
+    return split.select("id", "version", F.inline(pairs)).withColumn("hash", F.xxhash64("body"))
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per chunk text that occurs more than once: ``hash``, ``times`` and ``first`` (``id``, ``version``, ``chunk``).
+def repeated_pairs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per pair of lines that occurs more than once: ``hash``, ``times`` and ``first`` (``id``, ``version``, ``pair``).
 
-    Chunks are grouped by their hash and then their bytes, so only equal texts
+    Pairs are grouped by their hash and then their bytes, so only equal texts
     count together. Two different texts with one 64-bit hash are left out.
     """
-    same = _candidates(docs, id_col, text_col).groupBy("hash", "body").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "version", "chunk")).alias("first")
+    same = line_pairs(docs, id_col, text_col).groupBy("hash", "body").agg(
+        F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "version", "pair")).alias("first")
     )
     return (
         same.groupBy("hash")
@@ -75,19 +64,22 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every repeated chunk of lines removed but for its first occurrence, and ``removed_lines`` (bigint).
+    """``docs`` with every repeated passage of two lines or more removed but for its first occurrence, and ``removed_lines`` (bigint).
 
     The first occurrence is that of the smallest id, and there of the first
     line; ids that are null come first. Equal rows count as one document: what
-    the first keeps, its repetitions keep. Single lines and blank chunks are
-    never removed. A null text stays null; a text that loses all its lines is
+    the first keeps, its repetitions keep. A line is only removed together with
+    a neighbour, blank lines aside, and blank lines only within a passage or if nothing else is
+    left. A null text stays null; a text that loses all its lines is
     empty. An empty table gives an empty result. An input column named
     ``removed_lines`` is replaced, all others stay as they are.
     """
-    repeated = staged(repeated_chunks(docs, id_col, text_col), "line-dedup")
-    again = _candidates(docs, id_col, text_col).select("id", "version", "chunk", "hash").join(repeated, "hash")
-    again = again.where(~F.struct("id", "version", "chunk").eqNullSafe(F.col("first")))
-    cuts = again.groupBy("id", "version").agg(F.collect_set("chunk").alias("cuts"))
+    repeated = staged(repeated_pairs(docs, id_col, text_col), "line-dedup")
+    again = line_pairs(docs, id_col, text_col).select("id", "version", "pair", "hash").join(repeated, "hash")
+    # A pair that shares a line with its first occurrence, as in a run of equal lines, isn't a repetition of it.
+    own = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
+    again = again.where(~(own & (_start(F.col("pair")) <= _end(F.col("first.pair")))))
+    cuts = again.groupBy("id", "version").agg(F.collect_set("pair").alias("cuts"))
     cuts = staged(cuts.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), "cuts"), "line-dedup")
 
     whole = F.col(f"`{text_col}`").cast("string")
@@ -96,9 +88,13 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Sorted and merged at every size: whether the cuts would fit a broadcast depends on how much repeats.
     found = rows.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
     untouched = found.where("cuts is null").select(*inputs, "whole", F.lit(0).cast("long").alias("removed"))
-    cut = chunked(found.where("cuts is not null"), "id", "whole", *inputs, "cuts")
-    kept = F.flatten(F.transform(F.array_except("chunks", "cuts"), lambda c: _lines(F.col("lines"), c)))
-    cut = hold(cut, *inputs, "lines", kept=kept)
-    removed = (F.size("lines") - F.size("kept")).cast("long")
-    done = untouched.unionAll(cut.select(*inputs, F.array_join("kept", "\n").alias("whole"), removed.alias("removed")))
+    cut = _split(found.where("cuts is not null"), F.col("whole"), *inputs, "cuts")
+    gone = F.flatten(F.transform("cuts", lambda p: F.sequence(_start(p), _end(p))))
+    cut = hold(cut, *inputs, "lines", "solid", gone=gone)
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    some = F.size(F.array_except("solid", "gone")) > 0
+    cut = hold(cut, *inputs, "lines", left=F.when(some, left).otherwise(F.array().cast("array<int>")))
+    kept = F.array_join(F.transform("left", lambda i: F.get("lines", i)), "\n")
+    removed = (F.size("lines") - F.size("left")).cast("long")
+    done = untouched.unionAll(cut.select(*inputs, kept.alias("whole"), removed.alias("removed")))
     return restored(done, docs.columns, **{text_col: F.col("whole"), "removed_lines": F.col("removed")})
