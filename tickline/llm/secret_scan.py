@@ -22,7 +22,7 @@ HEX = r"[0-9a-f]{32,}"
 ASSIGNED_LENGTH = 8
 KINDS = ("assign", "access", "hex", "random")
 # Runs of key characters that are tested.
-RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}"
+RUN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Encodings from the narrowest: what a run consists of and the alphabet that it is then drawn from.
 ENCODINGS = (
