@@ -4,8 +4,8 @@ A long run of key characters is a secret if it looks drawn at random from the
 alphabet of its encoding: its characters are spread evenly (chi-squared), change
 between the alphabet's halves as often as chance would have it (runs), and do
 not follow from the one before (serial correlation). How surely an ordinary string
-is ruled out depends on the length; the share of false finds among all is limited
-over the whole table.
+is ruled out depends on the length and on how often characters repeat in the
+table's own words; the share of false finds is limited over the whole table, for each encoding.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ ENCODINGS = (
     ("[0-9A-Za-z+/]*", UPPER + LOWER + DIGITS + "+/"),
     (".*", UPPER + LOWER + DIGITS + "-_+/"),
 )
-# How much more often than in a random string two characters of an ordinary one are equal, at least.
+# Ordinary strings: words too short to be tested.
+WORD = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{8,19}(?![A-Za-z0-9+/_-])"
+# Chance that two characters of a word are equal, as in written language, and the pairs of characters for which it counts beside those seen.
+EQUAL, EQUAL_PAIRS = 0.06, 1000
+# How much more often than in a random string two characters of an ordinary one are equal, at least: decimal digits among hexadecimal ones.
 ORDINARY = 1.6
 # Significance at which a test finds a run not random, and the share of false finds allowed among all.
 NOT_RANDOM, FALSE_FINDS = 0.001, 0.05
@@ -85,17 +89,45 @@ def alphabet(run: Column) -> Column:
     return found
 
 
-def ordinary_chance(run: Column, letters: Column) -> Column:
-    """Chance that an ordinary string of this length is as even as ``run``, drawn from ``letters``; null if a test finds it not random.
+def _squares(run: Column) -> Column:
+    """The sum of the squares of how often each character occurs."""
+    times = F.transform(F.array_distinct(F.split(run, "")), lambda c: F.pow(F.length(run) - F.length(F.replace(run, c, F.lit(""))), F.lit(2.0)))
+    return F.aggregate(times, F.lit(0.0), lambda a, x: a + x)
 
-    The chi-squared statistic of an ordinary string grows with its length while
+
+def ordinary_repeats(texts: DataFrame) -> dict[str, float]:
+    """For each encoding's alphabet, how much more often than in a random string two characters of an ordinary one are equal.
+
+    Counted over all different words of ``text``. An encoding with few words
+    follows the average over all, and that the usual rate of written language.
+    """
+    words = texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).distinct()
+    n = F.length("word")
+    sums = words.groupBy(alphabet(F.col("word")).alias("letters")).agg(F.sum((_squares(F.col("word")) - n) / 2).alias("equal"), F.sum(n * (n - 1) / 2).alias("pairs"))
+    seen = {s["letters"]: (s["equal"], s["pairs"]) for s in sums.collect()}
+    rate = lambda equal, pairs, usual: (equal + EQUAL_PAIRS * usual) / (pairs + EQUAL_PAIRS)
+    average = rate(sum(e for e, _ in seen.values()), sum(p for _, p in seen.values()), EQUAL)
+    return {letters: max(ORDINARY, rate(*seen.get(letters, (0, 0)), average) * len(letters)) for _, letters in ENCODINGS}
+
+
+def _by_letters(letters: Column, values: dict[str, float]) -> Column:
+    found = F.lit(None).cast("double")
+    for key, value in values.items():
+        found = F.when(letters == key, F.lit(float(value))).otherwise(found)
+    return found
+
+
+def evenness(run: Column, letters: Column, repeats: Column) -> tuple[Column, Column]:
+    """Chance that an ordinary string of this length is as even as ``run``, drawn from ``letters``, and whether all tests find ``run`` random.
+
+    ``repeats`` is how much more often than in a random string two characters of
+    an ordinary one are equal. The chi-squared statistic of an ordinary string grows with its length while
     a random one's does not, so longer runs give surer answers.
     """
     n, size = F.length(run).cast("double"), F.length(letters).cast("double")
     free = size - 1
     add = lambda a, x: a + x
-    times = F.transform(F.array_distinct(F.split(run, "")), lambda c: F.pow(n - F.length(F.replace(run, c, F.lit(""))), F.lit(2.0)))
-    chi = F.aggregate(times, F.lit(0.0), add) * size / n - n
+    chi = _squares(run) * size / n - n
     uneven = normal_tail((F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
 
     half = (F.length(letters) / 2).cast("int")
@@ -109,24 +141,29 @@ def ordinary_chance(run: Column, letters: Column) -> Column:
     products = F.zip_with(values, F.slice(values, F.lit(2), F.length(run)), lambda x, y: F.coalesce(x * y, F.lit(0.0)))
     serial = 2 * normal_tail(F.abs(F.aggregate(products, F.lit(0.0), add)) / (F.sqrt(n - 1) * (size * size - 1) / 12))
 
-    excess = (n - 1) * (ORDINARY - 1)
+    excess = (n - 1) * (repeats - 1)
     ordinary = normal_tail((free + excess - chi) / F.sqrt(2 * free + 4 * excess))
-    return F.when(F.least(uneven, runs, serial) >= NOT_RANDOM / 3, ordinary)
+    return ordinary, F.least(uneven, runs, serial) >= NOT_RANDOM / 3
 
 
-def _limit(tested: DataFrame) -> float:
-    """The largest chance at which finds stay within the allowed share of false ones (Benjamini and Hochberg).
+def _limits(tested: DataFrame) -> dict[str, float]:
+    """For each alphabet the largest chance at which finds stay within the allowed share of false ones (Benjamini and Hochberg).
 
-    Chances are counted in bins of a tenth of a power of ten, over all runs that the tests leave.
+    Chances are counted in bins of a tenth of a power of ten. All runs count as
+    possibly ordinary, but only those that the tests find random as finds.
     """
-    bins = tested.groupBy(F.floor(F.log10("chance") * 10).alias("bin")).agg(F.count(F.lit(1)).alias("n")).collect()
-    total, seen, limit = sum(b["n"] for b in bins), 0, 0.0
-    for b in sorted(bins, key=lambda b: b["bin"]):
-        seen += b["n"]
-        most = 10 ** ((b["bin"] + 1) / 10)
-        if most <= FALSE_FINDS * seen / total:
-            limit = most
-    return limit
+    random = F.count(F.when(F.col("random"), 1))
+    bins = tested.groupBy("letters", F.floor(F.log10("chance") * 10).alias("bin")).agg(F.count(F.lit(1)).alias("n"), random.alias("finds")).collect()
+    limits = {}
+    for letters in {b["letters"] for b in bins}:
+        own = sorted((b for b in bins if b["letters"] == letters), key=lambda b: b["bin"])
+        total, seen, limits[letters] = sum(b["n"] for b in own), 0, 0.0
+        for b in own:
+            seen += b["finds"]
+            most = 10 ** ((b["bin"] + 1) / 10)
+            if most <= FALSE_FINDS * seen / total:
+                limits[letters] = most
+    return limits
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -154,10 +191,15 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     lettered = F.transform("random", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["match"].alias("match"), alphabet(s["match"]).alias("letters")))
     rows = hold(rows, "doc_id", known=known, lettered=lettered)
-    tested = lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), ordinary_chance(s["match"], s["letters"]).alias("chance"))
+    repeats = ordinary_repeats(docs.select(text.alias("text")))
+
+    def tested(s: Column) -> Column:
+        chance, random = evenness(s["match"], s["letters"], _by_letters(s["letters"], repeats))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["letters"].alias("letters"), chance.alias("chance"), random.alias("random"))
+
     scanned = staged(rows.select("doc_id", "known", F.transform("lettered", tested).alias("runs")), "secret-scan")
-    limit = _limit(scanned.select(F.explode("runs.chance").alias("chance")).where("chance is not null"))
+    limits = _limits(scanned.select(F.inline("runs")))
     random = F.transform(
-        F.filter("runs", lambda r: r["chance"] < limit), lambda r: F.struct(r["start"].alias("start"), F.lit(3).alias("kind"), r["end"].alias("end"))
+        F.filter("runs", lambda r: r["random"] & (r["chance"] < _by_letters(r["letters"], limits))), lambda r: F.struct(r["start"].alias("start"), F.lit(3).alias("kind"), r["end"].alias("end"))
     )
     return scanned.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
