@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickline.llm import line_dedup, mixing, multi_index, packing, passages, secret_scan, simhash, topk, toxicity, url_filter
+from tickline.llm import jaccard_join, line_dedup, merkle, mixing, multi_index, packing, passages, secret_scan, simhash, topk, toxicity, url_filter, whitening
 
 # How often the most repeated source may be read while the least repeated is read once.
 MAX_REPEATS = 2.0
@@ -84,3 +86,36 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by the passages of 50 words or more that they share."""
     return passages.repeated_passages(documents(spark, folder))
+
+
+def merkle_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle tree of the whole table, and whether a proof finds the changes made to a third of them.
+
+    The change is small: A-Z become lower case in the copy that is checked.
+    """
+    text, ascii_only = F.col("text"), F.octet_length("text") == F.char_length("text")
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf, changed = merkle.row_digest(*fields, text), F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = documents(spark, folder).select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, merkle.row_digest(*fields, lowered)).alias("copy"))
+    proved = merkle.prove(leaves, "doc_id", "lang", "leaf")
+    siblings = F.array_join(F.transform("steps", lambda s: F.concat(s["before"], s["after"])), "")
+    root = merkle.folded(F.coalesce("copy", "leaf"), F.col("steps"))
+    checked = proved.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), root.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all of them, scaled to unit variance: one row per component."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    rows = whitening.whiten(table, wanted=32)
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "pair")
+    return rows.select("vec_id", "n", "deviation", "identity_error", pairs).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "pair.whitened", "pair.explained", "identity_error"
+    )
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of shingles and group of every document; groups are linked by shingle sets that agree in 80 % or more."""
+    found = jaccard_join.similar_documents(documents(spark, folder), shingle=5, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id")
