@@ -13,7 +13,6 @@ from tickline.operators.common import (
     running_sums,
     sequence_numbers,
 )
-from tickline.sinks.history_table import HistoryTable
 
 
 def _frames(spark):
@@ -49,21 +48,6 @@ def test_sequence_numbers_are_consecutive(spark):
     assert [r.k for r in got] == list(range(1000))
 
 
-def test_replace_symbols_takes_a_symbol_frame(spark, tmp_path):
-    def row(symbol, close):
-        t_ms = 1704205800000
-        tdate = dt.datetime(2024, 1, 2, 14, 30)
-        return (symbol, 1, None, None, None, close, close, close, close, None, None, None, t_ms, tdate, dt.datetime(2024, 3, 1))
-
-    t = HistoryTable(spark, str(tmp_path / "h"), buckets=4)
-    t.append(spark.createDataFrame([row(f"S{i}", 1.0) for i in range(30)], S.HISTORY_SCHEMA))
-    symbols = spark.createDataFrame([(f"S{i}",) for i in range(0, 30, 3)] + [(None,)], "symbol string")
-    fresh = spark.createDataFrame([row(f"S{i}", 2.0) for i in range(0, 30, 3)], S.HISTORY_SCHEMA)
-    t.replace_symbols(fresh, symbols)
-    got = {(r.symbol, r.tick_close) for r in t.read().collect()}
-    assert got == {(f"S{i}", 2.0 if i % 3 == 0 else 1.0) for i in range(30)}
-
-
 def test_row_width_uses_default_sizes(spark):
     rows, _ = _frames(spark)
     assert row_width(rows.schema) == 24

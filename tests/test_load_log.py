@@ -31,22 +31,22 @@ def test_range_backfill_logs_every_ticker_and_slice(spark, small_dir, tmp_path):
 def test_jobs_share_one_lasting_table_and_log(spark, small_dir, tmp_path):
     home = str(tmp_path / "home")
     stored = HP.history(spark, small_dir).count()
-    table, folder = HP.load_universe(spark, small_dir, home, "append")
-    loaded = HP.read_written(spark, folder).count()
+    table, number = HP.load_universe(spark, small_dir, home)
+    loaded = table.rows_of(number).count()
     assert loaded > 0 and table.read().count() == stored + loaded
     log = spark.read.parquet(f"{home}/load_log")
     missing = log.where("error = 'NO_PAGE'").count()
     landed = spark.read.parquet(f"{small_dir}/bar_pages.parquet").select("ticker", F.col("slice_from").alias("start_date")).distinct()
     assert missing == log.join(landed, ["ticker", "start_date"], "left_anti").count() > 0
     # A second load appends again; a resumed one finds every request with bars already loaded.
-    table, _ = HP.load_universe(spark, small_dir, home, "append")
+    table, _ = HP.load_universe(spark, small_dir, home)
     assert table.read().count() == stored + 2 * loaded
     HP.resume_backfill_job(spark, small_dir, home)
     assert table.read().count() == stored + 2 * loaded
-    refreshed = sorted(map(str, SPP.refresh_splits_job(spark, small_dir, home).read().collect()))
-    assert sorted(map(str, SPP.refresh_splits_job(spark, small_dir, home).read().collect())) == refreshed
+    refreshed = sorted(map(str, SPP.refresh_splits_job(spark, small_dir, home, since=P.SINCE).read().collect()))
+    assert sorted(map(str, SPP.refresh_splits_job(spark, small_dir, home, since=P.SINCE).read().collect())) == refreshed
 
 
 def test_an_empty_slice_appends_nothing(spark, small_dir, tmp_path):
-    folders = HP.backfill_range_job(spark, small_dir, str(tmp_path / "job"), "1999-01-01", "1999-02-01", 1, P.AS_OF, P.SAVE_DATE)
-    assert [HP.read_written(spark, f).count() for f in folders] == [0]
+    table, numbers = HP.backfill_range_job(spark, small_dir, str(tmp_path / "job"), "1999-01-01", "1999-02-01", 1, P.AS_OF, P.SAVE_DATE)
+    assert [table.rows_of(n).count() for n in numbers] == [0]

@@ -252,7 +252,7 @@ def plan_slices(start_date, end_date, n: int) -> list[tuple[int, dt.date, dt.dat
     With D the days from start to end, boundaries are start + floor(k*D/n)
     for k = 1..n-1; slice k runs from the day after the previous boundary.
     """
-    start, end = _date(start_date), _date(end_date)
+    start, end = as_date(start_date), as_date(end_date)
     days = (end - start).days
     if n < 1 or days < 0 or (n > 1 and n > days):
         raise ValueError(f"need start <= end and 1 <= n <= {days}")
@@ -262,7 +262,7 @@ def plan_slices(start_date, end_date, n: int) -> list[tuple[int, dt.date, dt.dat
     return [(i + 1, f, t) for i, (f, t) in enumerate(zip(froms, tos))]
 
 
-def _date(value) -> dt.date:
+def as_date(value) -> dt.date:
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):

@@ -7,7 +7,7 @@ check; the bars themselves are never shuffled to apply a factor.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickline.functions import columns as C
@@ -121,9 +121,15 @@ def attach_factor(bars: DataFrame, factors: DataFrame, date_col: str, symbol_col
     )
 
 
-def restate_history(history: DataFrame, factors: DataFrame) -> DataFrame:
-    """History rows with prices times and volumes over their session date's factor; other columns as stored."""
-    j = attach_factor(history.withColumn("_d", C.session_date_ms("time_end")), factors, "_d")
+def restate_history(history: DataFrame, factors: DataFrame, adjusted_on: Column | None = None, volume: Column | None = None) -> DataFrame:
+    """History rows with prices times and volumes over their session date's factor; other columns as stored.
+
+    Splits up to a row's ``adjusted_on`` are in its prices already and don't
+    count again. ``volume`` is a row's volume as delivered; where it is known,
+    ``tick_volume`` is taken from it, so fractions are cut off only once.
+    """
+    day = C.session_date_ms("time_end")
+    j = attach_factor(history.withColumn("_d", day if adjusted_on is None else F.greatest(day, adjusted_on)), factors, "_d")
     split = F.col("num") != F.col("den")
     prices = {"opening_price", "tick_vwap", "tick_open", "tick_close", "tick_high", "tick_low", "vwap"}
     volumes = {"tick_volume", "total_volume", "avg_trade_size"}
@@ -132,6 +138,9 @@ def restate_history(history: DataFrame, factors: DataFrame) -> DataFrame:
         c = F.col(name)
         if name in prices:
             return (c * F.col("factor")).alias(name)
+        if name == "tick_volume" and volume is not None:
+            exact = C.truncate_to_long(F.coalesce(volume, c) * F.col("den") / F.col("num"))
+            return F.when(split | volume.isNotNull(), exact).otherwise(c).alias(name)
         if name in volumes:
             return F.when(split, C.truncate_to_long(c * F.col("den") / F.col("num"))).otherwise(c).alias(name)
         return c

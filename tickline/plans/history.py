@@ -1,9 +1,9 @@
 """Registered queries and jobs over the minute history.
 
 Jobs that change the history table take its home, a folder that lasts between
-runs and holds the table, its load log and the rows that jobs stage. A new
-table starts with the landed ``minute_history``, registered in place without a
-copy. The functions of (spark, data_dir) run a job in a new home.
+runs and holds the table, its load log and the lists that jobs stage. A new
+table starts with the landed ``minute_history``, read where it is. The
+functions of (spark, data_dir) run a job in a new home.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
@@ -25,8 +24,8 @@ from tickline.operators.common import keep_keys, sequence_numbers
 from tickline.plans import params as P
 from tickline.plans.securities import universe
 from tickline.session import path_exists, use_utc, workspace
-from tickline.sinks.history_table import HistoryTable, read_written
-from tickline.sources.tables import read_table, table_path
+from tickline.sinks.history_loads import MANY_LOADS, HistoryLoads
+from tickline.sources.tables import read_table
 
 # Most distinct slices that are attached to every ticker as a literal list; more are joined.
 LITERAL_SLICES = 1_000
@@ -51,12 +50,9 @@ def fresh_history(spark: SparkSession, data_dir: str, as_of, save_date, tickers:
     return H.normalize_history(pages_for(spark, data_dir, wanted), save_date, factors=factors)
 
 
-def open_table(spark: SparkSession, data_dir: str, home: str) -> HistoryTable:
-    """The history table in ``home``; a new one starts with the landed minute history as it stands."""
-    table = HistoryTable(spark, f"{home}/stockdata_hist")
-    if table.version() == 0:
-        table.register_folder(table_path(data_dir, "minute_history"))
-    return table
+def open_table(spark: SparkSession, data_dir: str, home: str) -> HistoryLoads:
+    """The history table in ``home``, on top of the landed minute history."""
+    return HistoryLoads(spark, f"{home}/stockdata_hist", history(spark, data_dir), P.ADJUSTED_ON)
 
 
 def stage_path(home: str, what: str) -> str:
@@ -121,47 +117,32 @@ def write_log(
 
 
 def load(
-    table: HistoryTable,
+    table: HistoryLoads,
     fresh: DataFrame,
     requests: DataFrame,
-    out: str,
-    mode: str = "append",
+    home: str,
+    as_of,
+    whole: bool = False,
     run: str | None = None,
-    target: str = P.HISTORY_TARGET,
-    fetch_s: float | None = None,
     seq_start: int = 0,
-) -> tuple[str, int]:
-    """Stages fresh rows, writes them to the table, compacts what the write touched, logs requests.
-
-    Staging is the fetch step: the rows are computed from the landed pages
-    once and written, which also cuts their lineage before the table write.
-    Rows that are already staged are passed with their ``fetch_s`` and are
-    written to the table as they are. The first load into a table with
-    registered folders lays these out too; later ones compact only the
-    partitions they wrote into. Log rows are numbered after ``seq_start``.
-    Returns the folder holding exactly the rows written and the number of
-    requests logged.
+) -> tuple[int, int]:
+    """Writes fresh rows as one load of the table and logs the requests they answer.
+
+    The requests' outcomes are read from the landed pages first, which is the
+    fetch time of the log; writing the rows is its write time. A table of many
+    loads is compacted. Returns the load's number and that of requests logged.
     """
-    spark = table.spark
     run = run or f"run-{uuid.uuid4().hex[:8]}"
     t0 = time.monotonic()
-    if fetch_s is None:
-        stage = stage_path(out, "load")
-        fresh.select(*S.HISTORY_NAMES).write.parquet(stage)
-        staged = spark.read.schema(S.HISTORY_SCHEMA).parquet(stage)
-        fetch_s = time.monotonic() - t0
-    else:
-        staged = fresh.select(*S.HISTORY_NAMES)
+    outcomes = stage_path(home, "requests")
+    requests.write.parquet(outcomes)
     t1 = time.monotonic()
-    if mode == "overwrite":
-        folder, written = table.overwrite(staged)
-    else:
-        folder, written = table.append(staged)
-    registered = any(e.get("unpartitioned") for e in table.entries())
-    table.compact(None if registered else {(e["month"], e["bucket"]) for e in written})
+    number = table.add(fresh, adjusted_on=as_of, whole=whole)
+    if table.state()["since_whole"] > MANY_LOADS:
+        table.compact()
     t2 = time.monotonic()
-    logged = write_log(requests, f"{out}/load_log", run, target, fetch_s, t2 - t1, seq_start)
-    return folder, logged
+    logged = write_log(table.spark.read.parquet(outcomes), f"{home}/load_log", run, P.HISTORY_TARGET, t1 - t0, t2 - t1, seq_start)
+    return number, logged
 
 
 def normalize_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,64 +158,54 @@ def normalize_history_auto_epoch(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def load_universe(
-    spark: SparkSession, data_dir: str, home: str, mode: str, as_of=P.AS_OF, save_date=P.SAVE_DATE
-) -> tuple[HistoryTable, str]:
-    """Loads the landed pages of every active ticker into the table in ``home``.
+    spark: SparkSession, data_dir: str, home: str, whole: bool = False, as_of=P.AS_OF, save_date=P.SAVE_DATE
+) -> tuple[HistoryLoads, int]:
+    """Loads the landed pages of every active ticker into the table in ``home``; ``whole`` empties it first.
 
     Logs every active ticker with every slice that pages have landed for.
-    Returns the table and the folder of the rows written.
+    Returns the table and the load's number.
     """
     table = open_table(spark, data_dir, home)
     act = job_universe(spark, data_dir, home)
     pages = pages_for(spark, data_dir, act)
     requests = request_outcomes(attach_slices(act, read_table(spark, data_dir, "bar_pages")), pages)
-    folder, _ = load(table, fresh_history(spark, data_dir, as_of, save_date, act), requests, home, mode=mode)
-    return table, folder
+    number, _ = load(table, fresh_history(spark, data_dir, as_of, save_date, act), requests, home, as_of, whole=whole)
+    return table, number
 
 
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends split-adjusted history of the active universe; returns the appended rows."""
-    _, folder = load_universe(spark, data_dir, workspace(spark, "backfill-history"), "append")
-    return read_written(spark, folder)
+    table, number = load_universe(spark, data_dir, workspace(spark, "backfill-history"))
+    return table.rows_of(number)
 
 
 def reload_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empties the history table and reloads it whole; returns the table after the job."""
-    table, _ = load_universe(spark, data_dir, workspace(spark, "reload-history"), "overwrite")
+    table, _ = load_universe(spark, data_dir, workspace(spark, "reload-history"), whole=True)
     return table.read()
 
 
 def backfill_range_job(
-    spark: SparkSession, data_dir: str, out: str, start_date, end_date, n: int, as_of, save_date
-) -> list[str]:
-    """Loads a date range slice by slice, logging each ticker and slice; compacts after each.
-
-    Fresh rows of the range are staged once, partitioned by session month, so
-    each slice reads only its months and goes to the table without a second
-    staging; the staging time is shared evenly among the slices. A request
-    fails when a latest page overlapping its slice failed, though its other
-    bars still load, or when no page overlaps it ('NO_PAGE').
+    spark: SparkSession, data_dir: str, home: str, start_date, end_date, n: int, as_of, save_date
+) -> tuple[HistoryLoads, list[int]]:
+    """Loads a date range slice by slice, one load and one log entry per ticker for each.
+
+    A request fails when a latest page overlapping its slice failed, though its
+    other bars still load, or when no page overlaps it ('NO_PAGE'). Only pages
+    that overlap a slice are read for it. Returns the table and the loads' numbers.
     """
-    table = open_table(spark, data_dir, out)
-    act = job_universe(spark, data_dir, out)
-    stage = stage_path(out, "range")
-    d = C.session_date_ms("time_end")
-    slices = H.plan_slices(start_date, end_date, n)
-    t0 = time.monotonic()
-    fresh = fresh_history(spark, data_dir, as_of, save_date, act).where(d.between(F.lit(slices[0][1]), F.lit(slices[-1][2])))
-    fresh.withColumn("session_month", F.trunc(d, "month")).write.partitionBy("session_month").parquet(stage)
-    staged = spark.read.schema(T.StructType([*S.HISTORY_SCHEMA, T.StructField("session_month", T.DateType())])).parquet(stage)
-    fetch_s = (time.monotonic() - t0) / max(1, len(slices))
-    latest = H.latest_pages(pages_for(spark, data_dir, act)).select("ticker", "slice_from", "slice_to", "status", "error")
+    table = open_table(spark, data_dir, home)
+    act = job_universe(spark, data_dir, home)
+    factors = SP.split_factors(read_table(spark, data_dir, "split_events"), as_of)
+    pages = pages_for(spark, data_dir, act)
     run = f"range-{uuid.uuid4().hex[:8]}"
-    folders = []
-    logged = 0
-    for _, lo, hi in slices:
-        rows = staged.where((F.col("session_month") >= F.trunc(F.lit(lo), "month")) & (F.col("session_month") <= F.lit(hi))).where(
-            d.between(F.lit(lo), F.lit(hi))
-        )
-        overlap = latest.where((F.col("slice_from") <= F.lit(hi)) & (F.col("slice_to") >= F.lit(lo)))
-        outcome = overlap.groupBy("ticker").agg(
+    numbers, logged = [], 0
+    for _, lo, hi in H.plan_slices(start_date, end_date, n):
+        # Bars can lie a day beside their page's slice, as slices are UTC dates.
+        near = pages.where((F.col("slice_from") <= F.date_add(F.lit(hi), 1)) & (F.col("slice_to") >= F.date_sub(F.lit(lo), 1)))
+        rows = H.normalize_history(near, save_date, factors=factors).where(C.session_date_ms("time_end").between(F.lit(lo), F.lit(hi)))
+        latest = H.latest_pages(pages.where((F.col("slice_from") <= F.lit(hi)) & (F.col("slice_to") >= F.lit(lo))).drop("results"))
+        outcome = latest.groupBy("ticker").agg(
             F.max(F.when(F.col("status") != "OK", F.coalesce("error", "status"))).alias("error"), F.lit(True).alias("_landed")
         )
         requests = act.join(outcome, "ticker", "left").select(
@@ -243,24 +214,19 @@ def backfill_range_job(
             F.lit(hi).alias("end_date"),
             F.when(F.col("_landed"), F.col("error")).otherwise(F.lit("NO_PAGE")).alias("error"),
         )
-        folder, n_logged = load(
-            table, rows.select(*S.HISTORY_NAMES), requests, out, run=run, fetch_s=fetch_s, seq_start=logged
-        )
-        folders.append(folder)
+        number, n_logged = load(table, rows, requests, home, as_of, run=run, seq_start=logged)
+        numbers.append(number)
         logged += n_logged
-    return folders
+    return table, numbers
 
 
 def backfill_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfills the default range in slices; returns every appended row."""
-    out = workspace(spark, "backfill-range")
-    folders = backfill_range_job(
-        spark, data_dir, out, P.BACKFILL_START, P.BACKFILL_END, P.BACKFILL_SLICES, P.AS_OF, P.SAVE_DATE
+    home = workspace(spark, "backfill-range")
+    table, numbers = backfill_range_job(
+        spark, data_dir, home, P.BACKFILL_START, P.BACKFILL_END, P.BACKFILL_SLICES, P.AS_OF, P.SAVE_DATE
     )
-    result = read_written(spark, folders[0])
-    for f in folders[1:]:
-        result = result.unionByName(read_written(spark, f))
-    return result
+    return table.rows_of(*numbers)
 
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,7 +277,7 @@ def resume_backfill_job(spark: SparkSession, data_dir: str, home: str, as_of=P.A
     pages = pages.join(todo.select("ticker", "slice_from", "slice_to"), ["ticker", "slice_from", "slice_to"], "left_semi")
     factors = SP.split_factors(read_table(spark, data_dir, "split_events"), as_of)
     rows = H.normalize_history(pages, save_date, factors=factors)
-    load(table, rows, request_outcomes(todo, pages), home, run=f"resume-{uuid.uuid4().hex[:8]}")
+    load(table, rows, request_outcomes(todo, pages), home, as_of, run=f"resume-{uuid.uuid4().hex[:8]}")
     return todo
 
 
@@ -351,12 +317,12 @@ def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     out = workspace(spark, "dedupe-history")
     table = open_table(spark, data_dir, out)
-    table.overwrite(H.dedupe(table.read()))
+    table.add(H.dedupe(table.read()), adjusted_on=P.ADJUSTED_ON, whole=True)
     return table.read()
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrites the history table by month and bucket, sorted and compressed; returns the table."""
+    """Rewrites the history table by month, sorted and compressed; returns the table."""
     use_utc(spark)
     out = workspace(spark, "compact-history")
     table = open_table(spark, data_dir, out)

@@ -10,6 +10,8 @@ SAVE_DATE = "2024-03-16 00:00:00"
 ADJUSTED_ON = "2024-03-01"
 AS_OF = "2024-03-15"
 SINCE = "2024-03-02"
+FIRST_NIGHT = "2024-03-02"
+LAST_NIGHT = "2024-03-15"
 BACKFILL_START = "2021-01-01"
 BACKFILL_END = "2024-03-01"
 BACKFILL_SLICES = 3
