@@ -10,7 +10,10 @@ shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,80 @@ from tickline.functions import columns as C
 from tickline.functions import schemas as S
 
 
+# Spark's reader takes single quotes and NaN for JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def frame_elements(frames: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and ``elements``: the JSON text of each element if the whole payload is one valid array, else NULL.
+
+    Spark's reader stops at the end of a value and gives text elements without
+    their quotes. A payload is therefore parsed inside an array that ends in a
+    marker: anything beside the value gives more elements or none. The text
+    it gives for the value differs from the joined elements only if some are texts; these then
+    get their quotes back, so that an object inside a text isn't taken for an event.
+    """
+    whole = F.from_json(F.concat(F.lit("["), "payload", F.lit(',"end"]')), "array<string>", STRICT_JSON)
+    parsed = frames.select(*keep, whole.alias("_whole"), F.from_json("payload", "array<string>", STRICT_JSON).alias("_parts"), F.ltrim("payload", F.lit(" \t\r\n")).alias("_text"))
+    text = F.col("_whole")[0]
+    valid = (F.size("_whole") == 2) & F.startswith("_text", F.lit("[")) & F.col("_parts").isNotNull()
+    parts = F.transform("_parts", lambda e: F.coalesce(e, F.lit("null")))
+    quoted = F.expr("""
+        aggregate(_parts, named_struct('left', substr(_whole[0], 2), 'done', cast(array() as array<string>)), (a, e) ->
+            named_struct(
+                'left', substr(a.left, 2 + length(if(startswith(a.left, '"'), substr(to_json(array(e)), 3), coalesce(e, 'null')))),
+                'done', a.done || array(if(startswith(a.left, '"'), substr(to_json(array(e)), 2, length(to_json(array(e))) - 2), coalesce(e, 'null')))
+            ), a -> a.done)
+    """)
+    plain = F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]")) == text
+    return parsed.select(*keep, F.when(F.coalesce(valid, F.lit(False)), F.when(plain, parts).otherwise(quoted)).alias("elements"))
+
+
+_SPACE = re.compile(r"[ \t\n\r]*")
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+_JSON = json.JSONDecoder(parse_constant=_refuse, parse_int=str, parse_float=str)
+
+
+def cut_array(text: str | None) -> list[str] | None:
+    """The elements of a JSON array as they are written; None if the whole text isn't one valid array."""
+    at = _SPACE.match(text or "").end()
+    if text is None or text[at : at + 1] != "[":
+        return None
+    parts, at = [], _SPACE.match(text, at + 1).end()
+    closed = text[at : at + 1] == "]"
+    while not closed:
+        try:
+            _, end = _JSON.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            return None
+        parts.append(text[at:end])
+        at = _SPACE.match(text, end).end()
+        closed = text[at : at + 1] == "]"
+        if not closed:
+            if text[at : at + 1] != ",":
+                return None
+            at = _SPACE.match(text, at + 1).end()
+    return parts if _SPACE.match(text, at + 1).end() == len(text) else None
+
+
+def raw_events(frames: DataFrame, feed: str) -> DataFrame:
+    """Every element of every valid frame exactly as it was sent: ``feed``, ``frame_id``, ``pos`` and ``raw_text``.
+
+    Spark's own functions write JSON anew, so payloads are cut in Python, a batch at a time.
+    """
+
+    @F.pandas_udf("array<string>")
+    def cut(payloads: pd.Series) -> pd.Series:
+        return payloads.map(cut_array)
+
+    return frames.select("frame_id", F.posexplode(cut("payload")).alias("pos", "raw_text")).select(F.lit(feed).alias("feed"), "frame_id", F.col("pos").cast("int").alias("pos"), "raw_text")
+
+
 def decode_frames(frames: DataFrame, feed: str) -> DataFrame:
     """One row per element of each frame whose payload is a JSON array.
 
@@ -28,10 +105,9 @@ def decode_frames(frames: DataFrame, feed: str) -> DataFrame:
     plus ``ev``). Frames that are not arrays give no rows; see ``bad_frames``.
     """
     wire = T.StructType([T.StructField("ev", T.StringType())] + list(S.FEEDS[feed]["wire"].fields))
-    arr = F.from_json("payload", "array<string>")
     return (
-        frames.select("frame_id", "received_at", arr.alias("arr"))
-        .select(F.lit(feed).alias("feed"), "frame_id", "received_at", F.posexplode("arr").alias("pos", "element"))
+        frame_elements(frames, "frame_id", "received_at")
+        .select(F.lit(feed).alias("feed"), "frame_id", "received_at", F.posexplode("elements").alias("pos", "element"))
         .select(
             "feed",
             "frame_id",
@@ -45,8 +121,8 @@ def decode_frames(frames: DataFrame, feed: str) -> DataFrame:
 
 
 def bad_frames(frames: DataFrame, feed: str) -> DataFrame:
-    """Frames whose payload is not a JSON array (truncated, a bare object, NULL)."""
-    return frames.where(F.from_json("payload", "array<string>").isNull()).select(
+    """Frames whose payload is not one JSON array (truncated, followed by other text, a bare object, NULL)."""
+    return frame_elements(frames, "frame_id", "received_at").where("elements is null").select(
         F.lit(feed).alias("feed"), "frame_id", "received_at"
     )
 
@@ -62,7 +138,7 @@ def feed_events(frames: DataFrame, feed: str) -> DataFrame:
         "pos",
         F.when(is_object, F.get_json_object("element", "$.ev")).alias("ev"),
         F.when(is_object, F.array_sort("keys")).alias("event_keys"),
-        F.coalesce(F.col("element"), F.lit("null")).alias("event"),
+        F.col("element").alias("event"),
     )
 
 

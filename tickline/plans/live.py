@@ -82,6 +82,11 @@ def _union(dfs: list[DataFrame]) -> DataFrame:
     return out
 
 
+def feed_events_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of every valid frame as it was sent, character by character."""
+    return _union([FD.raw_events(frames(spark, data_dir, f), f) for f in FEEDS])
+
+
 def feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of every parseable frame, with position and raw text."""
     use_utc(spark)
