@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
+from tickline.sinks.replaced_table import read_replaced, replace_table
 from tickline.operators import feeds as FD
 from tickline.operators import history as H
 from tickline.operators import securities as SEC
@@ -182,10 +183,10 @@ def test_listing_file(spark, tmp_path):
         "TC|Pink|U|N\nTD|Test|N|Y\nTE|NoMkt||N\n|Blank|N|N\n20220513|7\n"
     )
     master = SEC.read_symbol_master_file(spark, str(path))
-    assert sorted(r.ticker for r in SEC.filter_listings(master).collect()) == ["NA", "TA", "TB.A", "TE"]
+    assert sorted((r.line_no, r.ticker) for r in SEC.filter_listings(master).collect()) == [(1, "TA"), (2, "TB.A"), (3, "NA"), (6, "TE")]
 
 
-def test_company_master(spark, tmp_path):
+def test_company_master(spark):
     listings = spark.createDataFrame(
         [(1, "TA", "TA", "Alpha", "N"), (2, "TB A", "TB.A", "Beta", "Q"), (3, "TA", "TA", "Alpha", "N")],
         "line_no long, symbol string, ticker string, issue_name string, listing_mkt string",
@@ -201,7 +202,7 @@ def test_company_master(spark, tmp_path):
         [(i, "X", dt.datetime(2024, 3, 1), b) for i, b in enumerate(bodies)],
         "request_id long, symbol string, requested_at timestamp, body string",
     )
-    comp = SEC.build_companies(spark, listings, responses, str(tmp_path / "land"))
+    comp = SEC.build_companies(listings, responses)
     rows = {r.ticker: r for r in comp.collect()}
     assert set(rows) == {"TA", "TB.A"}
     import json
@@ -211,6 +212,43 @@ def test_company_master(spark, tmp_path):
     assert [r.ticker for r in SEC.active_universe(comp).collect()] == ["TA"]
 
 
+def test_details_keep_every_key_and_only_true_json_values(spark):
+    # Made-up detail responses with odd keys and types.
+    bodies = [
+        '{"results":{"ticker":"TA","active":true,"a.b":1,"none":{},"mixed":1,"n":1,"é \'x\'":"q"}}',
+        '{"results":{"ticker":"TB","active":"yes","a.b":2.5,"none":null,"mixed":"text","n":null}}',
+        '{"results":{"ticker":123,"active":true}}',
+        '{"results":{"ticker":"TC","active":true}} and more',
+        '{"results":{"ticker":null}}',
+        '[{"results":{"ticker":"TD"}}]',
+    ]
+    responses = spark.createDataFrame([(b,) for b in bodies], "body string")
+    listings = spark.createDataFrame([(t,) for t in ("TA", "TB", "TC", "TD", "123")], "ticker string")
+    comp = SEC.build_companies(listings, responses)
+    types = {f.name: f.dataType.simpleString() for f in comp.schema}
+    assert types == {"ticker": "string", "active": "boolean", "a.b": "double", "none": "string", "mixed": "string", "n": "bigint", "é 'x'": "string"}
+    rows = {r["ticker"]: r.asDict() for r in comp.collect()}
+    assert set(rows) == {"TA", "TB"} and rows["TA"]["none"] == "{}" and rows["TB"]["none"] is None
+    assert (rows["TA"]["a.b"], rows["TA"]["mixed"], rows["TB"]["mixed"], rows["TB"]["active"]) == (1.0, "1", "text", None)
+    assert [r.ticker for r in SEC.active_universe(comp).collect()] == ["TA"]
+    profile = {r.key_path: (r.responses, r.non_null) for r in SEC.detail_key_profile(responses).collect()}
+    assert profile["a.b"] == (2, 2) and profile["none"] == (2, 1) and profile["n"] == (2, 1)
+
+
+def test_companies_are_replaced_rows_and_columns(spark, tmp_path):
+    home = str(tmp_path / "companies")
+    replace_table(spark.createDataFrame([("TA", 1)], "ticker string, old int"), home)
+    replace_table(spark.createDataFrame([("TB", "x"), ("TC", "y")], "ticker string, new string"), home)
+    table = read_replaced(spark, home)
+    assert table.columns == ["ticker", "new"] and table.count() == 2
+    # Keys that differ only by case are two columns; the session then tells names apart.
+    both = SEC.typed_details(SEC.detail_flags(spark.createDataFrame([('{"results":{"ticker":"TA","active":true,"Active":1}}',)], "body string")))
+    try:
+        assert sorted(replace_table(both, home).columns) == ["Active", "active", "ticker"]
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+
+
 def _ny_ms(y, mo, d, h, mi, sec=0):
     """Epoch ms of a New York wall-clock time."""
     import zoneinfo

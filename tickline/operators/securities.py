@@ -1,17 +1,14 @@
 """Listings and ticker details: the company master and its active universe.
 
 Detail responses are JSON documents whose ``results`` keys vary by security.
-Their schema is inferred by Spark's JSON reader over the landed bodies; nested
-objects (address, branding) are kept as the exact JSON text of the response.
+They are read as variants, so the company master gets a column for every key
+that occurs; nested objects (address, branding) are kept as JSON text.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickline.functions import columns as C
 from tickline.functions import schemas as S
@@ -23,6 +20,8 @@ DETAIL_TYPES = {
     "market_cap": "double",
     "total_employees": "bigint",
     "share_class_shares_outstanding": "bigint",
+    "address": "string",
+    "branding": "string",
 }
 
 
@@ -43,85 +42,93 @@ def read_symbol_master_file(spark: SparkSession, path: str) -> DataFrame:
     """The pipe-delimited listing file: four positional columns, first line a header.
 
     Reading every field as text keeps the symbol 'NA' and empty markets as
-    they are; ``line_no`` counts data lines from 1 in file order.
+    they are; ``line_no`` counts data lines from 1 in file order. The lines of
+    each block of the file are counted, so blocks can be numbered apart.
     """
-    df = (
-        spark.read.schema(S.SYMBOL_MASTER_CSV_SCHEMA)
-        .option("sep", "|")
-        .option("header", "true")
-        .option("nullValue", "")
-        .csv(path)
-    )
-    return df.withColumn("line_no", F.monotonically_increasing_id() + 1).select(
-        "line_no", "symbol", "issue_name", "listing_mkt", "test_flag"
-    )
+    df = spark.read.schema(S.SYMBOL_MASTER_CSV_SCHEMA).option("sep", "|").option("header", "true").option("nullValue", "").csv(path)
+    block = ["_file", "_start"]
+    df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"))
+    sizes = df.groupBy(*block).agg(F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*block, F.coalesce(before, F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(*block).orderBy("_id"))
+    numbered = df.withColumn("_own", own).join(offsets, block)
+    return numbered.select((F.col("_before") + F.col("_own")).alias("line_no"), "symbol", "issue_name", "listing_mkt", "test_flag")
+
+
+def _kind(value: Column) -> Column:
+    """What a variant holds: STRING, BIGINT, DOUBLE, BOOLEAN, VOID (a JSON null), or JSON for objects and arrays."""
+    name = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    return F.when(name.isin("STRING", "BIGINT", "BOOLEAN", "VOID"), name).when(name.isin("DECIMAL", "DOUBLE", "FLOAT"), F.lit("DOUBLE")).when(name != "", F.lit("JSON"))
 
 
 def detail_flags(responses: DataFrame) -> DataFrame:
-    """Adds ``results_json`` (the results object text) and ``ok``, ``not_found``, ``unreadable``.
+    """Adds ``results`` (a variant), ``result_ticker`` and the flags ``ok``, ``not_found`` and ``unreadable``.
 
-    A response is OK when its body is a JSON object whose ``results`` is an
-    object with a non-null text ``ticker``.
+    A response is OK when its whole body is a JSON object whose ``results`` is
+    an object with a text as ``ticker``; a number isn't a ticker. Of repeated keys the last counts.
     """
-    body_keys = F.json_object_keys("body")
-    results = F.get_json_object("body", "$.results")
-    results_keys = F.json_object_keys(results)
-    ticker = F.get_json_object(results, "$.ticker")
-    ok = body_keys.isNotNull() & results_keys.isNotNull() & ticker.isNotNull()
-    return responses.select(
-        "*",
-        F.when(ok, results).alias("results_json"),
-        F.when(ok, ticker).alias("result_ticker"),
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Parsed inside an array that ends in a marker, as the parser overlooks text after a value.
+    framed = responses.withColumn("_framed", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))))
+    at = lambda path, kind="variant": F.try_variant_get("_framed", path, kind)
+    whole = (at("$[1]", "int") == 0) & at("$[2]").isNull() & (_kind(at("$[0]")) == "JSON") & F.schema_of_variant(at("$[0]")).startswith("OBJECT")
+    found = framed.select("*", F.coalesce(whole, F.lit(False)).alias("_whole"), at("$[0].results").alias("_results"), at("$[0].results.ticker").alias("_ticker"), at("$[0].status", "string").alias("_status"))
+    ok = F.col("_whole") & F.schema_of_variant("_results").startswith("OBJECT") & (_kind(F.col("_ticker")) == "STRING")
+    return found.select(
+        *responses.columns,
+        F.when(ok, F.col("_results")).alias("results"),
+        F.when(ok, F.try_variant_get("_ticker", "$", "string")).alias("result_ticker"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
-        F.coalesce(body_keys.isNotNull() & (F.get_json_object("body", "$.status") == "NOT_FOUND"), F.lit(False)).alias(
-            "not_found"
-        ),
-        body_keys.isNull().alias("unreadable"),
+        F.coalesce(F.col("_whole") & (F.col("_status") == "NOT_FOUND"), F.lit(False)).alias("not_found"),
+        (~F.col("_whole")).alias("unreadable"),
     )
 
 
-def _path_for(key: str) -> str:
-    return f"$.{key}" if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", key) else f"$['{key}']"
+def is_active(results: str = "results") -> Column:
+    """True only for a details object whose ``active`` is the JSON value true."""
+    active = F.try_variant_get(results, "$.active", "variant")
+    return F.coalesce((_kind(active) == "BOOLEAN") & F.try_variant_get(results, "$.active", "boolean"), F.lit(False))
+
 
+def _keys(objects: DataFrame, column: str) -> DataFrame:
+    """``objects`` with one row per top-level ``key`` and ``value`` of the variant ``column``."""
+    entries = objects.sparkSession.tvf.variant_explode(F.col(column).outer())
+    return objects.lateralJoin(entries).drop("pos")
 
-def parse_details(spark: SparkSession, ok_results: DataFrame, landing_dir: str) -> DataFrame:
-    """OK ``results`` objects to typed columns with an inferred schema.
 
-    The results texts are landed once as JSON lines under ``landing_dir`` (a
-    new folder) and Spark's JSON reader infers one schema that unions the keys
-    of all responses. A second pass parses each line with that schema; object
-    and array values are replaced by their exact JSON text, and keys the
-    master types explicitly are cast.
+def typed_details(details: DataFrame) -> DataFrame:
+    """One column per key that any ``results`` object has, whatever its name.
+
+    A key's type follows from its values: text, whole numbers, numbers or
+    booleans; objects, arrays and mixtures are JSON text. Only the key names
+    and their kinds reach the driver. If two names differ only by case, the session is
+    set to tell them apart.
     """
-    ok_results.select(F.col("results_json").alias("value")).write.text(landing_dir)
-    inferred = spark.read.option("mode", "PERMISSIVE").json(landing_dir).schema
-    fields = [f for f in inferred.fields if f.name != "_corrupt_record"]
-    parsed = spark.read.text(landing_dir).select(
-        "value", F.from_json("value", T.StructType(fields)).alias("r")
-    )
-    cols = []
-    for f in fields:
-        if isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType)):
-            c = F.get_json_object("value", _path_for(f.name))
-        else:
-            c = F.col("r")[f.name]
-        if f.name in DETAIL_TYPES:
-            c = c.try_cast(DETAIL_TYPES[f.name])
-        cols.append(c.alias(f.name))
-    return parsed.select(*cols)
-
-
-def build_companies(spark: SparkSession, listings: DataFrame, responses: DataFrame, landing_dir: str) -> DataFrame:
+    kinds = _keys(details.select("results"), "results").groupBy("key").agg(F.collect_set(_kind(F.col("value"))).alias("kinds")).collect()
+    names = {r["key"]: set(r["kinds"]) - {"VOID"} for r in kinds}
+    if len({n.lower() for n in names}) < len(names):
+        details.sparkSession.conf.set("spark.sql.caseSensitive", "true")
+    mapped = details.select(F.col("results").cast("map<string,variant>").alias("_fields"))
+    usual = {"BIGINT": "bigint", "DOUBLE": "double", "BOOLEAN": "boolean"}
+    columns = []
+    for name in sorted(names, key=lambda n: (n != "ticker", n)):
+        found = names[name]
+        kind = DETAIL_TYPES.get(name) or ("double" if found == {"BIGINT", "DOUBLE"} else usual.get(next(iter(found)), "string") if len(found) == 1 else "string")
+        value = F.col("_fields")[F.lit(name)]
+        typed = F.try_variant_get(value, "$", kind)
+        columns.append((F.when(_kind(value) == "BOOLEAN", typed) if kind == "boolean" else typed).alias(name))
+    return mapped.select(*columns)
+
+
+def build_companies(listings: DataFrame, responses: DataFrame) -> DataFrame:
     """Company master: one row per OK detail response whose ticker is listed.
 
     A symbol asked twice gives two rows; a ticker listed on two lines gives
     one (semi join). Only keys found in the kept responses become columns.
     """
-    flagged = detail_flags(responses).where("ok")
     tickers = listings.select(F.col("ticker").alias("result_ticker")).distinct()
-    kept = flagged.join(tickers, "result_ticker", "left_semi")
-    details = parse_details(spark, kept, landing_dir)
-    return details
+    return typed_details(detail_flags(responses).where("ok").join(tickers, "result_ticker", "left_semi"))
 
 
 def active_universe(companies: DataFrame) -> DataFrame:
@@ -151,18 +158,11 @@ def missing_details(listings: DataFrame, responses: DataFrame) -> DataFrame:
 
 def detail_key_profile(responses: DataFrame) -> DataFrame:
     """How often each results key (and parent.child of object keys) occurs and is non-null."""
-    ok = detail_flags(responses).where("ok").select("results_json")
-    top = ok.select(F.explode(F.json_object_keys("results_json")).alias("key"), "results_json").select(
-        "key", F.expr("get_json_object(results_json, concat('$.', key))").alias("value")
-    )
-    child = top.select("key", "value", F.explode(F.json_object_keys("value")).alias("c")).select(
-        F.concat("key", F.lit("."), F.col("c")).alias("key"),
-        F.expr("get_json_object(value, concat('$.', c))").alias("value"),
-    )
-    paths = top.unionByName(child)
-    return paths.groupBy(F.col("key").alias("key_path")).agg(
-        F.count(F.lit(1)).alias("responses"), F.count("value").alias("non_null")
-    )
+    top = _keys(detail_flags(responses).where("ok").select("results"), "results").select(F.col("key").alias("parent"), F.col("value").alias("held"))
+    parents = top.where(F.schema_of_variant("held").startswith("OBJECT") & (F.schema_of_variant("held") != "OBJECT<>"))
+    child = _keys(parents, "held").select(F.concat("parent", F.lit("."), "key").alias("key_path"), F.col("value").alias("held"))
+    paths = top.select(F.col("parent").alias("key_path"), "held").unionAll(child)
+    return paths.groupBy("key_path").agg(F.count(F.lit(1)).alias("responses"), F.count_if(_kind(F.col("held")) != "VOID").alias("non_null"))
 
 
 def duplicate_listings(listings: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from tickline.operators import securities as SEC
 from tickline.operators.bars import unique_trades
 from tickline.operators.common import drop_keys
 from tickline.plans import params as P
-from tickline.session import use_utc, workspace
+from tickline.session import use_utc
+from tickline.sinks.replaced_table import replace_table
 from tickline.sources.tables import frames, read_table, trades
 
 
@@ -23,23 +24,16 @@ def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detail_responses")
 
 
-def companies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """The company master built from the landed listing lines and detail responses."""
-    land = out or workspace(spark, "companies")
-    return SEC.build_companies(spark, listings(spark, data_dir), responses(spark, data_dir), f"{land}/details")
+def ok_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``ticker`` and ``results`` of every response that gives the company master a row."""
+    tickers = listings(spark, data_dir).select("ticker").distinct()
+    flagged = SEC.detail_flags(responses(spark, data_dir)).where("ok")
+    return flagged.select(F.col("result_ticker").alias("ticker"), "results").join(tickers, "ticker", "left_semi")
 
 
 def universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active tickers of the company master, computed without materializing it.
-
-    Same rows as ``active_universe`` of ``build_companies``: OK responses of
-    listed tickers whose ``active`` value is true.
-    """
-    flagged = SEC.detail_flags(responses(spark, data_dir)).where("ok")
-    tickers = listings(spark, data_dir).select(F.col("ticker").alias("result_ticker")).distinct()
-    kept = flagged.join(tickers, "result_ticker", "left_semi")
-    active = F.get_json_object("results_json", "$.active").try_cast("boolean")
-    return kept.where(active == F.lit(True)).select(F.col("result_ticker").alias("ticker")).distinct()
+    """Active tickers of the company master, without building it: reads one flag of each response."""
+    return ok_details(spark, data_dir).where(SEC.is_active()).select("ticker").distinct()
 
 
 def filter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +41,19 @@ def filter_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings(spark, data_dir)
 
 
-def build_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds and replaces the companies table; returns the table as written."""
-    out = workspace(spark, "build-companies")
-    table = f"{out}/companies"
-    companies(spark, data_dir, out).write.parquet(table)
-    return spark.read.parquet(table)
+def replace_companies(spark: SparkSession, listing_file: str, details: DataFrame, home: str) -> DataFrame:
+    """Builds the company master from the exchange's listing file and the detail responses.
+
+    It replaces the companies table in ``home``, rows and columns; returns the table.
+    """
+    use_utc(spark)
+    listed = SEC.filter_listings(SEC.read_symbol_master_file(spark, listing_file))
+    return replace_table(SEC.build_companies(listed, details), f"{home}/companies")
 
 
 def active_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active tickers of the company master."""
-    return SEC.active_universe(companies(spark, data_dir))
+    return universe(spark, data_dir)
 
 
 def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +78,7 @@ def inactive_traded_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     per_symbol = t.groupBy("symbol").agg(F.count(F.lit(1)).alias("trades"), F.sum("trade_size").alias("volume"))
     outside = drop_keys(per_symbol, "symbol", universe(spark, data_dir), "ticker")
     listed = listings(spark, data_dir).select(F.col("ticker").alias("symbol")).distinct().withColumn("listed", F.lit(True))
-    comp = companies(spark, data_dir).groupBy(F.col("ticker").alias("symbol")).agg(
+    comp = ok_details(spark, data_dir).groupBy(F.col("ticker").alias("symbol")).agg(
         F.count(F.lit(1)).alias("company_rows")
     )
     return (

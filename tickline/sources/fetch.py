@@ -9,6 +9,7 @@ normalization, split adjustment and loads apply to them unchanged.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -32,11 +33,17 @@ _PAGE_ARROW = pa.schema(
         ("status", pa.string()),
         ("error", pa.string()),
         ("results", pa.list_(_BAR_ARROW)),
+        ("attempts", pa.int32()),
+        ("last_error", pa.string()),
+        ("fetch_s", pa.float64()),
     ]
 )
-_PAGE_FIELDS = [f for f in S.BAR_PAGE_SCHEMA.fields if f.name != "page_id"]
+# What a fetched page says beyond a landed one: how it was fetched.
+FETCH_FIELDS = [T.StructField("attempts", T.IntegerType()), T.StructField("last_error", T.StringType()), T.StructField("fetch_s", T.DoubleType())]
+_PAGE_FIELDS = [f for f in S.BAR_PAGE_SCHEMA.fields if f.name != "page_id"] + FETCH_FIELDS
 
-Fetch = Callable[[str, dt.date, dt.date], Iterable[dict]]
+# Answers one request (ticker, slice_from, slice_to, attempt number) with its bars, or raises.
+Client = Callable[[str, dt.date, dt.date, int], Iterable[dict]]
 
 
 def _bar(raw: dict) -> dict:
@@ -47,39 +54,52 @@ def _bar(raw: dict) -> dict:
     return out
 
 
-def _pages(fetch: Fetch) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                page = {"ticker": r["ticker"], "slice_from": r["slice_from"], "slice_to": r["slice_to"]}
-                try:
-                    bars = [_bar(b) for b in fetch(r["ticker"], r["slice_from"], r["slice_to"])]
-                    page.update(status="OK", error=None, results=bars)
-                except Exception as exc:
-                    page.update(status="ERROR", error=f"{type(exc).__name__}: {exc}", results=None)
-                page["fetched_at"] = dt.datetime.now(dt.timezone.utc)
-                out.append(page)
-            yield pa.RecordBatch.from_pylist(out, schema=_PAGE_ARROW)
-
-    return run
-
-
-def fetch_pages(requests: DataFrame, fetch: Fetch, landing_dir: str, tasks: int | None = None) -> DataFrame:
+def _answer(client: Client, request: dict, attempts: int) -> dict:
+    """The page of one request, asked again after each failure until it is answered or out of attempts."""
+    started, results, last_error = time.monotonic(), None, None
+    for attempt in range(1, attempts + 1):
+        try:
+            results = [_bar(b) for b in client(request["ticker"], request["slice_from"], request["slice_to"], attempt)]
+            break
+        except Exception as exc:
+            last_error = f"{type(exc).__name__}: {exc}"
+    ok = results is not None
+    return {
+        **request,
+        "fetched_at": dt.datetime.now(dt.timezone.utc),
+        "status": "OK" if ok else "ERROR",
+        "error": None if ok else last_error,
+        "results": results,
+        "attempts": attempt,
+        "last_error": last_error,
+        "fetch_s": time.monotonic() - started,
+    }
+
+
+def fetch_pages(requests: DataFrame, client: Client, landing_dir: str, tasks: int | None = None, attempts: int = 1) -> DataFrame:
     """Fetches every (ticker, slice_from, slice_to) request and lands one page per request.
 
-    ``fetch(ticker, slice_from, slice_to)`` is the client call: it returns
-    the bars as dicts with the keys of a minute bar (missing keys become
-    NULL) or raises. A raised error gives an ``ERROR`` page holding its text
-    and no bars, so one failing ticker never fails the job. Requests are
-    spread round-robin over ``tasks`` tasks, which bounds the calls in flight
-    at once. The pages are written to ``landing_dir`` (a new folder) and read
-    back, so later steps, and reruns of lost tasks downstream, read the
-    landed answers instead of calling the vendor again.
+    ``client(ticker, slice_from, slice_to, attempt)`` returns the bars as dicts
+    with the keys of a minute bar (missing keys become NULL) or raises. A
+    failed request is asked again, up to ``attempts`` times in all; the last
+    failure gives an ``ERROR`` page holding its text and no bars, so one
+    failing ticker never fails the job. Requests are spread round-robin over
+    ``tasks`` tasks, which bounds the calls in flight at once, and a task holds
+    one answer at a time. The pages are written to ``landing_dir`` (a new
+    folder) and read back, so later steps, and reruns of lost tasks
+    downstream, read the landed answers instead of calling the vendor again.
+    Page ids are random, so pages of several fetches can be read together.
     """
     spark = requests.sparkSession
     n = tasks or spark.sparkContext.defaultParallelism
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist([_answer(client, request, attempts)], schema=_PAGE_ARROW)
+
     spread = requests.select("ticker", "slice_from", "slice_to").repartition(n)
-    pages = spread.mapInArrow(_pages(fetch), T.StructType(_PAGE_FIELDS))
-    pages.select(F.monotonically_increasing_id().alias("page_id"), "*").write.parquet(landing_dir)
-    return spark.read.schema(S.BAR_PAGE_SCHEMA).parquet(landing_dir)
+    pages = spread.mapInArrow(run, T.StructType(_PAGE_FIELDS))
+    page_id = F.shiftrightunsigned(F.xxhash64(F.uuid()), 1)
+    pages.select(page_id.alias("page_id"), "*").write.parquet(landing_dir)
+    return spark.read.schema(T.StructType([*S.BAR_PAGE_SCHEMA.fields, *FETCH_FIELDS])).parquet(landing_dir)
