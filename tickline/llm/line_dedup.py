@@ -68,9 +68,9 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     The first occurrence is that of the smallest id, and there of the first
     line; ids that are null come first. Equal rows count as one document: what
-    the first keeps, its repetitions keep. A line is only removed together with
-    a neighbour, blank lines aside, and blank lines only within a passage or if nothing else is
-    left. A null text stays null; a text that loses all its lines is
+    the first keeps, its repetitions keep. Every pair of lines that repeats is
+    still whole in its first place, also where another passage repeated there overlaps it.
+    Blank lines are only removed within a passage or if nothing else is left. A null text stays null; a text that loses all its lines is
     empty. An empty table gives an empty result. An input column named
     ``removed_lines`` is replaced, all others stay as they are.
     """
@@ -79,8 +79,11 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A pair that shares a line with its first occurrence, as in a run of equal lines, isn't a repetition of it.
     own = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("version") == F.col("first.version"))
     again = again.where(~(own & (_start(F.col("pair")) <= _end(F.col("first.pair")))))
-    cuts = again.groupBy("id", "version").agg(F.collect_set("pair").alias("cuts"))
-    cuts = staged(cuts.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), "cuts"), "line-dedup")
+    # The kept copy of one passage can overlap the repetition of another; its lines stay.
+    firsts = repeated.select("first.id", "first.version", F.col("first.pair").alias("keep"))
+    spans = again.select("id", "version", "pair", F.lit(None).cast("bigint").alias("keep")).unionByName(firsts.withColumn("pair", F.lit(None).cast("bigint")))
+    cuts = spans.groupBy("id", "version").agg(F.collect_set("pair").alias("cuts"), F.collect_set("keep").alias("keeps")).where(F.size("cuts") > 0)
+    cuts = staged(cuts.select(F.col("id").alias("cut_id"), F.col("version").alias("cut_version"), "cuts", "keeps"), "line-dedup")
 
     whole = F.col(f"`{text_col}`").cast("string")
     rows = renamed(docs, id=F.col(f"`{id_col}`"), whole=whole, version=F.xxhash64(F.coalesce(whole, F.lit(""))))
@@ -88,8 +91,9 @@ def drop_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Sorted and merged at every size: whether the cuts would fit a broadcast depends on how much repeats.
     found = rows.join(cuts.hint("merge"), F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("version") == F.col("cut_version")), "left")
     untouched = found.where("cuts is null").select(*inputs, "whole", F.lit(0).cast("long").alias("removed"))
-    cut = _split(found.where("cuts is not null"), F.col("whole"), *inputs, "cuts")
-    gone = F.flatten(F.transform("cuts", lambda p: F.sequence(_start(p), _end(p))))
+    cut = _split(found.where("cuts is not null"), F.col("whole"), *inputs, "cuts", "keeps")
+    lines_of = lambda pairs: F.flatten(F.transform(pairs, lambda p: F.sequence(_start(p), _end(p))))
+    gone = F.array_except(lines_of("cuts"), lines_of("keeps"))
     cut = hold(cut, *inputs, "lines", "solid", gone=gone)
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     some = F.size(F.array_except("solid", "gone")) > 0

@@ -5,11 +5,16 @@ averaged and go through a linear softmax, and a text's odds are the sum of
 its passages' odds, so one toxic passage in a long text counts. Embeddings and
 softmax are trained together. An unseen misspelling shares most n-grams, and so
 most of its vector, with the word it stands for.
+
+Many clean passages add up too. How much they do is measured on clean texts kept
+out of the training, and a text's odds are taken relative to that, so a
+long clean text isn't toxic for its length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -27,6 +32,8 @@ EPOCHS, BATCHES = 12, 8
 RATES = (60.0, 0.1, 0.1)
 # Bounds of the training sample: rows per label and bytes of text.
 SAMPLED_ROWS, SAMPLED_BYTES = 2500, 8_000_000
+# One in so many clean texts of the sample tells what clean passages add up to, with so many standard deviations of room.
+MEASURED, ROOM = 5, 4.0
 
 
 def _buckets(text: str) -> np.ndarray:
@@ -54,9 +61,32 @@ def _odds(steps: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
     return (sums[:-1] + sums[1:] if len(sums) > 1 else sums) / (2 * steps.shape[1]) + bias
 
 
-def score(text: str | None, weights: np.ndarray, bias: float) -> float:
-    """Probability that ``text`` is toxic; ``weights`` are the buckets' embeddings times the softmax's difference."""
-    return float(1 / (1 + np.exp(-np.clip(np.logaddexp.reduce(_odds(_buckets(text or ""), weights, bias)), -50, 50))))
+@dataclass(frozen=True)
+class Model:
+    """One weight per bucket (its embedding times the softmax's difference), the bias, and a clean passage's odds: mean and deviation."""
+
+    weights: np.ndarray
+    bias: float
+    usual: float = 0.0
+    spread: float = 0.0
+
+    def score(self, text: str | None) -> float:
+        """Probability that ``text`` is toxic: its passages' odds in all, over one and what as many clean ones may have."""
+        odds = _odds(_buckets(text or ""), self.weights, self.bias)
+        clean = len(odds) * self.usual + ROOM * self.spread * np.sqrt(len(odds))
+        return float(1 / (1 + np.exp(-np.clip(np.logaddexp.reduce(odds) - np.log1p(clean), -50, 50))))
+
+
+def fit_texts(texts: list[str], labels: list[int]) -> Model:
+    """Trains on all texts but some clean ones, which then show what clean passages add up to."""
+    clean = [i for i, label in enumerate(labels) if label == 0]
+    kept = set(clean[::MEASURED]) if len(clean) > MEASURED else set()
+    trained = [i for i in range(len(texts)) if i not in kept]
+    weights, bias = train([texts[i] for i in trained], [labels[i] for i in trained])
+    if not kept:
+        return Model(weights, bias)
+    odds = np.exp(np.clip(np.concatenate([_odds(_buckets(texts[i]), weights, bias) for i in sorted(kept)]), -50, 0))
+    return Model(weights, bias, float(odds.mean()), float(odds.std()))
 
 
 def train(texts: list[str], labels: list[int], seed: int = 0) -> tuple[np.ndarray, float]:
@@ -107,8 +137,8 @@ def train(texts: list[str], labels: list[int], seed: int = 0) -> tuple[np.ndarra
     return embeddings @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, float]:
-    """Trains on a bounded random sample of the labelled ``docs`` and returns the buckets' weights and the bias.
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
+    """Trains on a bounded random sample of the labelled ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows don't count, and
     a 1 wins where a document has both). The sample has up to ``SAMPLED_ROWS``
@@ -129,14 +159,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                     chosen.append(text)
                     marks.append(toxic)
                     size += len(text.encode("utf-8", "replace"))
-        weights, bias = train(chosen, marks)
-        yield pd.DataFrame({"weights": [weights.astype("<f4").tobytes()], "bias": [bias]})
+        model = fit_texts(chosen, marks)
+        yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias], "usual": [model.usual], "spread": [model.spread]})
 
     ordered = sample.repartition(1).sortWithinPartitions("place", "text")
-    fitted = ordered.mapInPandas(run, "weights binary, bias double").first()
+    fitted = ordered.mapInPandas(run, "weights binary, bias double, usual double, spread double").first()
     if fitted is None:
-        return train([], [])
-    return np.frombuffer(fitted["weights"], "<f4"), fitted["bias"]
+        return Model(*train([], []))
+    return Model(np.frombuffer(fitted["weights"], "<f4"), fitted["bias"], fitted["usual"], fitted["spread"])
 
 
 def toxicity_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
@@ -148,9 +178,8 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     @F.pandas_udf("double")
     def scores(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights, bias = model.value
         for some in texts:
-            yield pd.Series([score(t, weights, bias) for t in some], dtype="float64")
+            yield pd.Series([model.value.score(t) for t in some], dtype="float64")
 
     return scores(F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")))
 
