@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tickline.functions import schemas as S
+from tickline.operators import bars as B
 from tickline.operators import exports as EX
 from tickline.operators import feeds as FD
 from tickline.operators import trades as TR
+from tickline.plans import history as HP
 
 
 def _hist_rows(spark):
@@ -144,3 +146,18 @@ def test_refresh_reads_only_candidate_pages(spark, small_dir):
     text = pages._jdf.queryExecution().executedPlan().toString()
     pushed = text.split("PushedFilters: ", 1)[1].split("]", 1)[0]
     assert "In(ticker" in pushed or "EqualTo(ticker" in pushed
+
+
+def test_exported_records_stay_whole(spark, tmp_path):
+    rows = _hist_rows(spark)
+    rows.write.parquet(str(tmp_path / "minute_history.parquet"))
+    lines = [r.line for r in HP.export_history_csv(spark, str(tmp_path)).collect()]
+    assert len(lines) == rows.count() and any("\n" in line for line in lines)
+
+
+def test_rollup_keeps_a_missing_first_open(spark):
+    at = 1709650800000
+    bar = lambda second, opened, closed: ("AA", 1, None, None, None, opened, closed, 5.0, 4.0, None, None, at + 1000 * second, at + 1000 * second + 1000, None, None)
+    rows = spark.createDataFrame([bar(0, None, 1.0), bar(1, 2.0, 3.0), bar(1, 2.0, 3.0), bar(2, 4.0, None)], S.STOCK_SCHEMA)
+    got = B.live_minute_rollup(rows).first()
+    assert (got.tick_open, got.tick_close, got.tick_high, got.tick_volume, got.seconds) == (None, None, 5.0, 3, 3)

@@ -184,14 +184,15 @@ def rolling_vwap(trades: DataFrame, minutes: int = 30) -> DataFrame:
 
 
 def live_minute_rollup(stock_rows: DataFrame) -> DataFrame:
-    """Stored second bars rolled up to one-minute bars; identical rows count once."""
-    from tickline.operators.common import first_by, last_by
+    """Stored second bars rolled up to one-minute bars; identical rows count once.
 
+    The first bar's open and the last bar's close count even if they are NULL.
+    """
     r = stock_rows.distinct().where(F.col("time_beg").isNotNull())
     minute = F.timestamp_millis(F.col("time_beg") - F.pmod("time_beg", F.lit(MINUTE_MS)))
     return r.groupBy("symbol", minute.alias("minute_start")).agg(
-        first_by("tick_open", "time_beg", "tick_open").alias("tick_open"),
-        last_by("tick_close", "time_end", "tick_close").alias("tick_close"),
+        F.min_by("tick_open", F.struct("time_beg", F.isnull("tick_open"), "tick_open")).alias("tick_open"),
+        F.max_by("tick_close", F.struct("time_end", "tick_close")).alias("tick_close"),
         F.max("tick_high").alias("tick_high"),
         F.min("tick_low").alias("tick_low"),
         F.sum("tick_volume").alias("tick_volume"),

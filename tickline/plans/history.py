@@ -298,8 +298,10 @@ def running_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str, dialect: str) -> DataFrame:
     out = workspace(spark, f"export-{dialect}")
-    EX.write_lines(EX.export_lines(history(spark, data_dir), dialect), f"{out}/lines")
-    return spark.read.text(f"{out}/lines").select(F.col("value").alias("line"))
+    lines = EX.export_lines(history(spark, data_dir), dialect)
+    EX.write_lines(lines, f"{out}/lines")
+    # Read back as text, a record with a line feed in it would be two.
+    return lines
 
 
 def export_history_pipe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -315,8 +315,8 @@ SELECT feed, epoch_ms(ev - ev % 60000) AS minute_start, count(*) AS stored_rows
 LIVE_MINUTE_ROLLUP_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM ({STREAM_STOCK_BARS_SQL}) WHERE time_beg IS NOT NULL)
 SELECT symbol, epoch_ms(time_beg - time_beg % 60000) AS minute_start,
-       arg_min(tick_open, (time_beg, tick_open)) FILTER (WHERE tick_open IS NOT NULL) AS tick_open,
-       arg_max(tick_close, (time_end, tick_close)) FILTER (WHERE tick_close IS NOT NULL) AS tick_close,
+       arg_min({{'o': tick_open}}, (time_beg, tick_open IS NULL, coalesce(tick_open, 0))).o AS tick_open,
+       arg_max({{'c': tick_close}}, (time_end, tick_close IS NOT NULL, coalesce(tick_close, 0))).c AS tick_close,
        max(tick_high) AS tick_high, min(tick_low) AS tick_low, sum(tick_volume)::BIGINT AS tick_volume,
        count(*) AS seconds
 FROM r GROUP BY 1, 2
