@@ -87,13 +87,13 @@ def needed(size: int) -> int:
 
 def _with_possible_partners(texts: DataFrame, percent: int) -> DataFrame:
     """The ``node`` of each text that shares enough of its prefix with different texts; none that has a partner is left out."""
-    tokens = texts.select("node", "size", F.explode("prefix").alias("token"))
+    tokens = texts.select("node", F.explode("prefix").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("token")
     # The smallest partner's prefix may hold no more common tokens than this.
     smallest = F.ceil(F.col("size") * percent / 100)
     least = F.greatest(F.lit(1), F.floor(F.lit(EXTENSION) * smallest))
-    counts = tokens.join(shared, "token").groupBy("node", "size").agg(F.count(F.lit(1)).alias("shared"))
-    return counts.where(F.col("shared") >= least).select("node")
+    counts = tokens.join(shared, "token").groupBy("node").agg(F.count(F.lit(1)).alias("shared"))
+    return counts.join(texts.select("node", "size"), "node").where(F.col("shared") >= least).select("node")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -140,10 +140,10 @@ def signatures(size: int, tokens: list[int], counts: list[int], percent: int = P
 
 def _families(sets: DataFrame, percent: int) -> DataFrame:
     """``hub``, ``node`` pairs: any two texts that are similar enough have a hub in common."""
-    tokens = sets.select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
     counts = staged(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"), "jaccard-join")
-    known = tokens.join(counts, "token").groupBy("node", "size").agg(F.collect_list(F.struct("texts", "token")).alias("known"))
-    known = known.select("node", "size", "known.texts", "known.token")
+    known = tokens.join(counts, "token").groupBy("node").agg(F.collect_list(F.struct("texts", "token")).alias("known"))
+    known = known.join(sets.select("node", F.size("tokens").alias("size")), "node").select("node", "size", "known.texts", "known.token")
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
