@@ -138,16 +138,6 @@ def option_symbol(underlying: Column | str, expiry: Column | str, kind: Column |
     )
 
 
-def stringify_nested(c: Column | str) -> Column:
-    """A nested value as JSON text; NULL stays NULL."""
-    return F.to_json(_c(c))
-
-
-def sym_bucket(symbol: Column | str, buckets: int) -> Column:
-    """Stable hash bucket of a symbol, used to partition the history table."""
-    return F.pmod(F.xxhash64(_c(symbol)), F.lit(buckets)).cast("int")
-
-
 def month_start(ts: Column | str) -> Column:
     """First day of the UTC calendar month of a timestamp."""
     return F.trunc(F.to_date(_c(ts)), "month")
