@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from tickline.llm import multi_index, topk, url_filter
 
+WORDS = ["".join(w) for w in np.random.default_rng(4).choice(list("abcdefghijklmnopqrstuvwxyz"), (10000, 7))]
 SCHEMA = "vec_id long, embedding array<float>, key int"
 
 
@@ -70,3 +74,49 @@ def test_model_tells_unruled_urls_apart(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     judged = url_filter.judge_urls(pages, ("com/",), ("net/",)).where("rule is null").collect()
     assert np.mean([(r["verdict"] == "block") == (r["page_id"] % 2 == 1) for r in judged]) > 0.9
+
+
+def url_of(rng, bad: bool, i: int) -> str:
+    """A made-up URL. Nine in ten of its words come from those that its kind prefers; three in four URLs show their kind in the host."""
+    word = lambda: WORDS[rng.integers(5000) + 5000 * (bad ^ (rng.random() < 0.1))]
+    return f"http://{word()}.{('net' if bad else 'com') if i % 4 else 'org'}/{word()}/{word()}?q={word()}"
+
+
+def plain_scores(urls: list[str], rejected: dict[str, bool]) -> dict[str, float]:
+    """Scores from counts in dictionaries; ``rejected`` holds the URLs that are counted."""
+    size, counts = url_filter.LONGEST, {False: Counter(), True: Counter()}
+    pad = "\n" * (size - 1)
+    for url, label in rejected.items():
+        for end in range(size, len(url) + size):
+            for n in range(size):
+                gram = (pad + url)[end - n - 1 : end]
+                counts[label][gram] += 1
+                counts[label]["context", gram[:-1]] += 1
+
+    def chance(label: bool, gram: str) -> float:
+        shorter = chance(label, gram[1:]) if len(gram) > 1 else url_filter.UNIFORM
+        return (counts[label][gram] + url_filter.BACKOFF * shorter) / (counts[label]["context", gram[:-1]] + url_filter.BACKOFF)
+
+    grams = {u: [(pad + u)[i : i + size] for i in range(len(u))] for u in urls}
+    return {u: sum(math.log(chance(True, g) / chance(False, g)) for g in gs) / len(gs) for u, gs in grams.items()}
+
+
+def test_url_scores_match_plain_counts_with_common_and_rare_strings(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "COMMON", 0.005)
+    rng = np.random.default_rng(5)
+    urls = [url_of(rng, i % 2 == 0, i) for i in range(300)] + ["http://é漢😀.org/ü?ß", "x", "no scheme " * 3000]
+    labels = {u: i % 2 == 0 for i, u in enumerate(urls[:200])}
+    table = spark.createDataFrame([(i, u, labels.get(u)) for i, u in enumerate(urls)], "id long, text string, rejected boolean")
+    got = {r["id"]: r["url_score"] for r in url_filter.score_urls(table).collect()}
+    want = plain_scores(urls, labels)
+    assert len(got) == len(urls)
+    np.testing.assert_allclose([got[i] for i in range(len(urls))], [want[u] for u in urls], atol=1e-8)
+
+
+def test_url_verdicts_stay_right_with_many_different_urls(spark):
+    rng = np.random.default_rng(6)
+    bad = [i % 8 < 4 for i in range(40000)]
+    pages = spark.createDataFrame([(i, url_of(rng, b, i)) for i, b in enumerate(bad)], "page_id long, url string")
+    judged = url_filter.judge_urls(pages, ("com/",), ("net/",)).where("rule is null").select("page_id", "verdict").collect()
+    right = np.mean([(r["verdict"] == "block") == bad[r["page_id"]] for r in judged])
+    assert len(judged) == 10000 and right > 0.85, right

@@ -5,23 +5,29 @@ those that they reject. Contexts of every length up to a limit back each other u
 model looks back as far as it has seen. A URL is rejected if it is likelier under
 the second model by more, per character, than a threshold calibrated on
 labelled URLs that the models were not counted on.
+
+The models are tables with a row for every different string of characters, so they grow
+with the URLs and no two strings share a count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickline.llm.common import renamed, restored, staged
+from tickline.llm.common import hold, renamed, restored, staged
 
-# Longest context in characters, buckets that its n-grams are hashed to, and weight of the shorter context's estimate.
-LONGEST, BUCKET_BITS, BACKOFF = 5, 18, 2.0
+# Characters in the longest string that is counted (the last one and its context), weight of the
+# shorter context's estimate, and a character's chance without any context.
+LONGEST, BACKOFF, UNIFORM = 6, 2.0, 1 / 256
 # Labelled URLs are dealt into so many parts, one of which calibrates; scores are counted in bins of this width.
 PARTS, BIN = 5, 0.01
+# Weights are added as whole numbers of this unit, so that their order doesn't matter.
+UNIT = 1e-9
+# A string with at least this share of all places is common. There can be at most 10,000 of them, which every worker can hold.
+COMMON = 1e-4
 
 
 def lower_ascii(text: Column) -> Column:
@@ -44,54 +50,66 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return found
 
 
-def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the n-grams that end at each character, and of their contexts; one row per context length from 0."""
-    raw = np.frombuffer(b"\n" * LONGEST + text.encode("utf-8", "replace"), np.uint8).astype(np.uint64)
-    n, contexts, grams = len(raw) - LONGEST, [], []
-    hashed = np.zeros(n, np.uint64)
-    own = raw[LONGEST:]
-    fold = lambda h: (h * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKET_BITS)
-    for length in range(LONGEST + 1):
-        contexts.append(fold(hashed * np.uint64(2) + np.uint64(1)))
-        grams.append(fold((hashed * np.uint64(257) + own + np.uint64(1)) * np.uint64(2)))
-        if length < LONGEST:
-            hashed = hashed * np.uint64(0x100000001B3) + raw[LONGEST - length - 1 : len(raw) - length - 1] + np.uint64(1)
-    return np.stack(contexts).astype(np.int64), np.stack(grams).astype(np.int64)
-
-
-def count_grams(urls: DataFrame) -> DataFrame:
-    """Counts of all n-grams and contexts of ``text`` by ``rejected`` and ``bucket``; at most two rows a bucket."""
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for rejected, some in frame.groupby("rejected"):
-                counts = np.zeros(1 << BUCKET_BITS, np.int64)
-                for text in some["text"]:
-                    counts += np.bincount(np.concatenate(_grams(text)).ravel(), minlength=len(counts)) if len(text) > 1 << 16 else 0
-                short = [np.concatenate(_grams(t)).ravel() for t in some["text"] if len(t) <= 1 << 16]
-                if short:
-                    counts += np.bincount(np.concatenate(short), minlength=len(counts))
-                seen = np.flatnonzero(counts)
-                yield pd.DataFrame({"rejected": bool(rejected), "bucket": seen, "times": counts[seen]})
-
-    counted = urls.select("rejected", "text").mapInPandas(run, "rejected boolean, bucket int, times long")
-    return counted.groupBy("rejected", "bucket").agg(F.sum("times").alias("times"))
-
-
-def log_likelihood(text: str, counts: np.ndarray) -> float:
-    """Log-likelihood of a text: each context's estimate is smoothed by that of the context one shorter."""
-    contexts, grams = _grams(text)
-    chance = np.full(contexts.shape[1], 1 / 256)
-    for context, gram in zip(contexts, grams, strict=True):
-        chance = (np.minimum(counts[gram], counts[context]) + BACKOFF * chance) / (counts[context] + BACKOFF)
-    return float(np.log(chance).sum())
-
-
-def _threshold(bins: list, low: float = 0.0) -> float:
-    """The score with the least sum of both labels' error shares, halfway to the next one seen; ``low`` without both labels."""
+def _windows(urls: DataFrame, *keep: str) -> DataFrame:
+    """One row per character of ``text``: ``keep`` and ``gram``, the character with those before it; line feeds stand before the first."""
+    padded = hold(urls, *keep, chars=F.split(F.concat(F.lit("\n" * (LONGEST - 1)), "text"), ""))
+    ends = F.sequence(F.lit(1), F.size("chars") - LONGEST + 1)
+    return padded.select(*keep, F.explode(F.transform(ends, lambda i: F.array_join(F.slice("chars", i, LONGEST), ""))).alias("gram"))
+
+
+def gram_weights(urls: DataFrame) -> DataFrame:
+    """How much likelier each ``gram`` of the ``urls`` makes its last character under the model of rejected URLs.
+
+    ``urls`` has ``text`` and ``rejected``, which is null for those that the
+    models aren't counted on. ``weight`` is the difference of the logarithms in
+    whole ``UNIT``, ``times`` counts the gram's places in all texts.
+
+    A context has at most as many continuations as there are characters, so no key of these joins and windows is hot.
+    """
+    seen = lambda rejected: F.count_if(F.col("rejected") == F.lit(rejected))
+    counted = _windows(urls, "rejected").groupBy("gram").agg(seen(False).alias("accepted"), seen(True).alias("refused"), F.count(F.lit(1)).alias("times"))
+    endings = F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda n: F.struct(n.alias("size"), F.substring("gram", -n, n).alias("ending")))
+    sums = [F.sum(c).alias(c) for c in ("accepted", "refused", "times")]
+    levels = counted.select("accepted", "refused", "times", F.inline(endings)).groupBy("size", "ending").agg(*sums)
+    context = Window.partitionBy("size", F.substring("ending", F.lit(1), F.col("size") - 1))
+    levels = levels.select("*", *[F.sum(c).over(context).alias(f"{c}_context") for c in ("accepted", "refused")])
+    levels = staged(levels, "url-filter")
+
+    def chance(model: str, shorter: Column) -> Column:
+        return (F.col(model) + BACKOFF * shorter) / (F.col(f"{model}_context") + BACKOFF)
+
+    models = {"accepted": "p_accepted", "refused": "p_refused"}
+    found = levels.where("size = 1").select("ending", "times", *[chance(m, F.lit(UNIFORM)).alias(p) for m, p in models.items()])
+    for size in range(2, LONGEST + 1):
+        shorter = found.select(F.col("ending").alias("shorter"), *[F.col(p).alias(f"{p}_shorter") for p in models.values()])
+        longer = levels.where(F.col("size") == size).withColumn("shorter", F.substring("ending", 2, size - 1))
+        found = longer.join(shorter, "shorter").select("ending", "times", *[chance(m, F.col(f"{p}_shorter")).alias(p) for m, p in models.items()])
+    weight = F.round((F.log("p_refused") - F.log("p_accepted")) / UNIT).cast("long")
+    return found.select(F.col("ending").alias("gram"), "times", weight.alias("weight"))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``id`` and ``url_score`` of every text in ``urls`` (``id``, ``text``, ``rejected``): its mean weight per character.
+
+    Common grams are looked up where the text is, and their weights added up
+    there. Only the rare ones are shuffled to the table of weights.
+    """
+    weights = staged(gram_weights(urls), "url-filter")
+    places = weights.agg(F.sum("times")).first()[0] or 0
+    common = F.broadcast(weights.where(F.col("times") >= COMMON * places).select("gram", "weight"))
+    rare = weights.where(F.col("times") < COMMON * places).select("gram", "weight")
+    grams = _windows(urls, "id")
+    added = [F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("n")]
+    near = grams.join(common, "gram").groupBy("id").agg(*added)
+    far = grams.join(common, "gram", "left_anti").join(rare, "gram").groupBy("id").agg(*added)
+    return near.unionAll(far).groupBy("id").agg((F.sum("weight") * UNIT / F.sum("n")).alias("url_score"))
+
+
+def _threshold(bins: list) -> float:
+    """The score with the least sum of both labels' error shares, halfway to the next one seen; infinite without both labels."""
     totals = {label: sum(b["n"] for b in bins if b["rejected"] == label) for label in (True, False)}
     if not all(totals.values()):
-        return low
+        return float("inf")
     missed, wrong, best = 0.0, 1.0, (1.0, min(b["bin"] for b in bins) * BIN)
     seen = sorted({b["bin"] for b in bins})
     for at, following in zip(seen, [*seen[1:], seen[-1] + 1], strict=True):
@@ -106,33 +124,29 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], url
 
     The longest rule that fits decides. Elsewhere the URL is blocked if its
     ``url_score``, by how much likelier the model of rejected URLs makes each of
-    its characters, is above the calibrated threshold. All URLs with a rule
-    take part: a fifth of the different ones calibrates, the models are counted
-    on the rest. The counts are sums over a fixed number of buckets, so they fit
-    every worker however many pages there are. A URL without host and path,
-    null ones too, scores zero and is allowed unless a rule fits, and so is
-    every URL if no rule accepts, or none rejects, any page. An empty table gives an
+    its characters, is above the calibrated threshold. The models read the whole URL, its query
+    string and fragment too, with A-Z in lower case. Every different URL with a rule
+    takes part once: a fifth calibrates, the models are counted on the rest. A null or empty URL
+    scores zero and is allowed unless a rule fits, and so is
+    every URL if the models or the threshold lack accepted or rejected ones. An empty table gives an
     empty result. Input columns with a result's name are replaced.
     """
-    host, path = host_and_path(F.col(f"`{url_col}`"))
-    rows = renamed(pages, host=host, path=path)
-    rows = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block])).withColumn("text", F.concat("host", "path"))
-    ruled = rows.where("rule is not null").select("text", F.col("rule").isin(*block).alias("rejected"))
-    ruled = staged(ruled.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS))), "url-filter")
-    counts = np.zeros((2, 1 << BUCKET_BITS))
-    got = count_grams(ruled.where("part > 0")).toPandas()
-    counts[got["rejected"].astype(int), got["bucket"]] = got["times"]
-    learned = bool(counts.any(axis=1).all())
-    model = pages.sparkSession.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        accepted, rejected = model.value
-        return pd.Series([(log_likelihood(t, rejected) - log_likelihood(t, accepted)) / len(t) if t else 0.0 for t in texts], dtype="float64")
-
-    held = ruled.where("part = 0").withColumn("bin", F.floor(score("text") / BIN))
-    limit = _threshold(held.groupBy("rejected", "bin").agg(F.count(F.lit(1)).alias("n")).collect())
-    rows = rows.withColumn("url_score", score("text"))
+    url = F.col(f"`{url_col}`")
+    host, path = host_and_path(url)
+    rows = renamed(pages, host=host, path=path, text=lower_ascii(F.coalesce(url.cast("string"), F.lit(""))))
+    rows = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block]))
+    # URLs that differ in case only can have different rules; one that rejects any of them counts.
+    texts = rows.where("text <> ''").groupBy("text").agg(F.max(F.col("rule").isin(*block)).alias("label"))
+    texts = texts.withColumn("held", F.pmod(F.xxhash64("text"), F.lit(PARTS)) == 0)
+    texts = staged(texts.withColumn("id", F.monotonically_increasing_id()), "url-filter")
+    scores = score_urls(texts.select("id", "text", F.when(~F.col("held"), F.col("label")).alias("rejected")))
+    texts = staged(texts.join(scores, "id"), "url-filter")
+
+    labels = texts.where("label is not null").groupBy("held", F.col("label").alias("rejected"), F.floor(F.col("url_score") / BIN).alias("bin"))
+    bins = labels.agg(F.count(F.lit(1)).alias("n")).collect()
+    learned = len({b["rejected"] for b in bins if not b["held"]}) == 2
+    limit = _threshold([b for b in bins if b["held"]])
+    rows = rows.join(texts.select("text", F.col("url_score").alias("found")), "text", "left").withColumn("url_score", F.coalesce("found", F.lit(0.0)))
     guess = (F.col("url_score") > limit) & (F.col("text") != "") & F.lit(learned)
     verdict = F.when(F.when(F.col("rule").isNotNull(), F.col("rule").isin(*block)).otherwise(guess), "block").otherwise("allow")
     return restored(rows, pages.columns, **{c: F.col(c) for c in ("host", "path", "rule")}, verdict=verdict, url_score=F.col("url_score"))
