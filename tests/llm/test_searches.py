@@ -37,6 +37,12 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert topk.top_products(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_top_products_broadcast_no_vectors(spark, monkeypatch):
+    monkeypatch.setattr(topk, "GROUP_ROWS", 100)
+    found = topk.top_products(vectors(spark, 400)[1], F.col("vec_id") % 20 == 0, k=7)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_neighbours_with_all_cells_are_exact(spark):
     rows, table = vectors(spark, 400)
     values = np.array([r[1] for r in rows], float)
