@@ -69,3 +69,13 @@ def test_running_sums_match_brute_force(spark):
         upto = [v for gg, oo, v in rows if gg == g and oo <= o and v is not None]
         want[(g, o)] = (sum(upto) if upto else None, len(upto))
     assert got == want
+
+
+def test_tasks_of_intraday_bars_grow_with_the_trades(spark, monkeypatch):
+    from tickline.operators import bars
+
+    monkeypatch.setattr(bars, "TASK_TRADES", 10)
+    trades = spark.range(1000).selectExpr("id as sequence", "'A' as symbol", "id * 500 as trade_time", "cast(1 as decimal(18,4)) as price", "id as trade_size")
+    built = bars.build_bars(trades.unionAll(trades), bars.SECOND_MS)
+    assert built.rdd.getNumPartitions() == 200
+    assert built.where("trades = 2").count() == 500

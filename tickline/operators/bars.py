@@ -17,6 +17,8 @@ from tickline.functions import columns as C
 SECOND_MS = 1000
 MINUTE_MS = 60_000
 DAY = "day"
+# Trades that one task turns into intraday bars, on average.
+TASK_TRADES = 500_000
 
 
 def unique_trades(trades: DataFrame, *cols: str) -> DataFrame:
@@ -58,13 +60,18 @@ def bars_with_pv(trades: DataFrame, width: int | str) -> DataFrame:
 
     ``width`` is a bar width in milliseconds (intervals ``[start, start +
     width)`` on the epoch grid) or ``"day"`` for New York session dates.
+
+    Intraday bars are nearly as many as trades, so combining them before a
+    shuffle only fills memory. Their trades are dealt by bar instead, into as
+    many tasks as their number asks for, and each task finishes its own bars.
     """
-    t = unique_trades(trades, "symbol", "trade_time", "price", "trade_size")
+    cols = ["symbol", "trade_time", "price", "trade_size"]
     if width == DAY:
-        keys = [F.col("symbol"), C.session_date_ms("trade_time").alias("session_date")]
-    else:
-        keys = [F.col("symbol"), _window_start(int(width))]
-    return t.groupBy(*keys).agg(*_bar_aggs())
+        t = unique_trades(trades, *cols)
+        return t.groupBy("symbol", C.session_date_ms("trade_time").alias("session_date")).agg(*_bar_aggs())
+    tasks = max(trades.sparkSession.sparkContext.defaultParallelism, -(-trades.count() // TASK_TRADES))
+    dealt = trades.select("sequence", *cols, _window_start(int(width))).repartition(tasks, "symbol", "window_start")
+    return unique_trades(dealt, *cols, "window_start").groupBy("symbol", "window_start").agg(*_bar_aggs())
 
 
 def build_bars(trades: DataFrame, width: int | str) -> DataFrame:
