@@ -66,6 +66,15 @@ def test_similar_documents_with_repeated_and_missing_ids(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_similar_documents_take_texts_of_any_bytes(spark):
+    # Texts damaged on purpose for this test: FF and FE are never part of UTF-8.
+    long = " ".join(words(6, 40)).encode()
+    texts = [b"a \xff b", b"a \xfe b", b"A  \xff B", long + b" \xff", long, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, raw binary").selectExpr("doc_id", "cast(raw as string) as text")
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.similar_documents(docs).collect()}
+    assert got == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (37, 3), 4: (36, 3), 5: (0, 5)}
+
+
 def test_similar_texts_always_share_a_signature():
     """Whatever the tokens' frequencies are, a pair at the limit has a key in common."""
     rng = np.random.default_rng(0)
