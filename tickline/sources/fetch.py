@@ -22,6 +22,8 @@ from tickline.functions import schemas as S
 # The keys of one minute bar in a vendor response, and their types.
 BAR_KEYS = ["v", "vw", "o", "c", "h", "l", "t", "n", "a", "op"]
 INTEGER_KEYS = {"t", "n"}
+# Bars that a task collects before it hands their pages on; small answers then share the cost of a batch.
+BARS_HELD = 5000
 
 _BAR_ARROW = pa.struct([(k, pa.int64() if k in INTEGER_KEYS else pa.float64()) for k in BAR_KEYS])
 _PAGE_ARROW = pa.schema(
@@ -84,8 +86,8 @@ def fetch_pages(requests: DataFrame, client: Client, landing_dir: str, tasks: in
     failed request is asked again, up to ``attempts`` times in all; the last
     failure gives an ``ERROR`` page holding its text and no bars, so one
     failing ticker never fails the job. Requests are spread round-robin over
-    ``tasks`` tasks, which bounds the calls in flight at once, and a task holds
-    one answer at a time. The pages are written to ``landing_dir`` (a new
+    ``tasks`` tasks, which bounds the calls in flight at once, and a task hands
+    its answers on as soon as they hold ``BARS_HELD`` bars. The pages are written to ``landing_dir`` (a new
     folder) and read back, so later steps, and reruns of lost tasks
     downstream, read the landed answers instead of calling the vendor again.
     Page ids are random, so pages of several fetches can be read together.
@@ -95,8 +97,15 @@ def fetch_pages(requests: DataFrame, client: Client, landing_dir: str, tasks: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held, bars = [], 0
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([_answer(client, request, attempts)], schema=_PAGE_ARROW)
+                held.append(_answer(client, request, attempts))
+                bars += len(held[-1]["results"] or [])
+                if bars >= BARS_HELD:
+                    yield pa.RecordBatch.from_pylist(held, schema=_PAGE_ARROW)
+                    held, bars = [], 0
+            if held:
+                yield pa.RecordBatch.from_pylist(held, schema=_PAGE_ARROW)
 
     spread = requests.select("ticker", "slice_from", "slice_to").repartition(n)
     pages = spread.mapInArrow(run, T.StructType(_PAGE_FIELDS))
